@@ -53,7 +53,7 @@ src AS (
   FROM recs r JOIN uploads u ON r.upload_id = u.upload_id
   WHERE r.customerID IS NOT NULL AND trim(r.customerID) <> ''
 ),
-ranked AS (
+versions_ AS (
   SELECT *,
     row_number() OVER (PARTITION BY account_email, customer_id
                        ORDER BY uploaded_at DESC, upload_id DESC, row_no DESC) AS rn_,
@@ -64,7 +64,7 @@ cur AS (
   SELECT * EXCLUDE (rn_, MonthlyCharges, ChurnProba),
     CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END AS MonthlyCharges,
     CASE WHEN isnan(ChurnProba) THEN NULL ELSE ChurnProba END AS ChurnProba
-  FROM ranked WHERE rn_ = 1
+  FROM versions_ WHERE rn_ = 1
 ),
 scored AS (SELECT * FROM cur WHERE ChurnProba IS NOT NULL)
 """
