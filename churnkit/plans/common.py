@@ -47,10 +47,10 @@ class Context:
 
 # DuckDB: current customer rows (newest upload wins), NaN as null.
 CURRENT_ROWS_SQL = """
-WITH recs AS (SELECT DISTINCT * FROM subscriber_records),
-src AS (
+WITH distinct_recs_ AS (SELECT DISTINCT * FROM subscriber_records),
+cur_src_ AS (
   SELECT r.*, trim(r.customerID) AS customer_id, u.uploaded_at
-  FROM recs r JOIN uploads u ON r.upload_id = u.upload_id
+  FROM distinct_recs_ r JOIN uploads u ON r.upload_id = u.upload_id
   WHERE r.customerID IS NOT NULL AND trim(r.customerID) <> ''
 ),
 versions_ AS (
@@ -58,7 +58,7 @@ versions_ AS (
     row_number() OVER (PARTITION BY account_email, customer_id
                        ORDER BY uploaded_at DESC, upload_id DESC, row_no DESC) AS rn_,
     count(*) OVER (PARTITION BY account_email, customer_id) AS n_versions
-  FROM src
+  FROM cur_src_
 ),
 cur AS (
   SELECT * EXCLUDE (rn_, MonthlyCharges, ChurnProba),
