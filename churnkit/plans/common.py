@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnkit.functions.columns import churn_label
 from churnkit.operators.joins import account_count
 from churnkit.operators.state import current_customers, scored
+from churnkit.session import work_dir
 from churnkit.sources.tables import Tables
 
 
@@ -33,15 +34,26 @@ class Context:
             self._uploads = self.t.uploads.count()
         return self._uploads
 
-    def current(self, columns: list[str] | None = None, versions: bool = False) -> DataFrame:
-        return current_customers(self.t.subscriber_records, self.t.uploads, columns,
-                                 versions=versions, uploads_rows=self.upload_rows)
+    def current(self, columns: list[str] | None = None, versions: bool = False, reuse: bool = False) -> DataFrame:
+        """Current customer rows with the given columns.
 
-    def scored(self, columns: list[str] | None = None) -> DataFrame:
-        return scored(self.current(columns))
+        With ``reuse`` the rows are computed once and checkpointed to the
+        shared folder: jobs that read them twice (rows plus per-account
+        statistics of the same rows) then reduce the records only once, and
+        a lost executor re-reads the checkpoint instead of recomputing.
+        """
+        cur = current_customers(self.t.subscriber_records, self.t.uploads, columns,
+                                versions=versions, uploads_rows=self.upload_rows)
+        if reuse:
+            work_dir(self.spark)
+            cur = cur.checkpoint(eager=True)
+        return cur
 
-    def labelled(self, columns: list[str] | None = None) -> DataFrame:
-        cur = self.current(columns)
+    def scored(self, columns: list[str] | None = None, reuse: bool = False) -> DataFrame:
+        return scored(self.current(columns, reuse=reuse))
+
+    def labelled(self, columns: list[str] | None = None, reuse: bool = False) -> DataFrame:
+        cur = self.current(columns, reuse=reuse)
         return cur.withColumn("label", churn_label("Churn")).filter("label IS NOT NULL")
 
 

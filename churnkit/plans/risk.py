@@ -33,7 +33,7 @@ FROM scored
 
 
 def triaged_rows(ctx: Context, extra: list[str] = (), approx: bool = False) -> DataFrame:
-    s = ctx.scored(TRIAGE_INPUT + list(extra))
+    s = ctx.scored(TRIAGE_INPUT + list(extra), reuse=True)
     return risk.triage(s, approx=approx, account_rows=ctx.account_rows)
 
 
@@ -187,7 +187,7 @@ FROM scored WHERE ChurnProba > 0.5
 def loyal_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Low-risk customers at or above the account's 75th tenure percentile, with medals."""
     ctx = Context(spark, root)
-    s = ctx.scored(["tenure", "ChurnProba"])
+    s = ctx.scored(["tenure", "ChurnProba"], reuse=True)
     return risk.loyal_cohort(s, account_rows=ctx.account_rows).select(
         "account_email", "customer_id", F.col("ChurnProba").alias("churn_proba"), "tenure", "medal")
 
@@ -217,7 +217,7 @@ FROM scored WHERE ChurnProba BETWEEN 0.6 AND 1.0
 
 def mailing_list(spark: SparkSession, root: str) -> DataFrame:
     """Per account and segment (all, high, medium, loyal): addresses and counts."""
-    s = Context(spark, root).scored(["email", "ChurnProba"])
+    s = Context(spark, root).scored(["email", "ChurnProba"], reuse=True)
     return risk.mailing_list(s).select("account_email", "segment", "customer_id", "email",
                                        "n_customers", "n_addresses")
 
