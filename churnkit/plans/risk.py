@@ -115,9 +115,9 @@ def risk_alerts_job(spark: SparkSession, root: str, out_dir: str | None = None)
 
     The export leaves score and tier out; the returned rows keep the score.
     """
-    from churnkit.session import work_path
+    from churnkit.session import output_path
     rows = risk_alerts(Context(spark, root))
-    target = out_dir or work_path(spark, "exports", "risk_alerts")
+    target = out_dir or output_path(spark, root, "exports", "risk_alerts")
     write_per_account(rows.drop("churn_proba"), target)
     return rows
 

@@ -3,7 +3,9 @@ work folder that jobs write intermediate tables, models and exports to."""
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -56,3 +58,15 @@ def work_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder."""
     return os.path.join(work_dir(spark), *parts)
+
+
+def path_key(text: str) -> str:
+    """A folder name for an arbitrary text: readable prefix plus a hash against collisions."""
+    safe = re.sub(r"[^A-Za-z0-9_.-]", "_", text)[:60]
+    return f"{safe}-{hashlib.sha1(text.encode('utf-8')).hexdigest()[:10]}"
+
+
+def output_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """Where a job over the tables in ``root`` writes: keyed by the source folder,
+    so jobs over different table folders never mix their outputs."""
+    return work_path(spark, "out", path_key(root), *parts)
