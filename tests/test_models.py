@@ -121,3 +121,8 @@ def test_training_contract(spark, small_root):
     bad = shap.filter(F.abs(F.col("base") + F.aggregate("attributions", F.lit(0.0), lambda a, x: a + x["attribution"])
                             - F.col("margin")) > 1e-6).count()
     assert bad == 0
+
+
+def test_resolution_matches_sql(spark, small_root):
+    from tests.conftest import assert_same, duck
+    assert_same(models.resolve_models(spark, small_root), duck(small_root), models.RESOLVE_MODELS_SQL)
