@@ -262,3 +262,14 @@ SELECT account_email, ordinal, customer_id,
   nullif(trim(telephone), '') AS phone, tenure, MonthlyCharges AS monthly_charges
 FROM h
 """
+
+
+def champions(spark: SparkSession, root: str) -> DataFrame:
+    """Loyal champions: score below 0.20 and at least a year of tenure; may overlap the loyal cohort."""
+    s = Context(spark, root).scored(["tenure", "ChurnProba"])
+    return risk.champions(s).select("account_email", "customer_id", F.col("ChurnProba").alias("churn_proba"), "tenure")
+
+
+CHAMPIONS_SQL = CURRENT_ROWS_SQL + """
+SELECT account_email, customer_id, ChurnProba AS churn_proba, tenure FROM scored WHERE ChurnProba < 0.2 AND tenure >= 12
+"""

@@ -20,6 +20,7 @@ CASES = [
     (plans.campaign_audience, plans.CAMPAIGN_AUDIENCE_SQL),
     (plans.mailing_list, plans.MAILING_LIST_SQL),
     (plans.contact_sheet, plans.CONTACT_SHEET_SQL),
+    (plans.champions, plans.CHAMPIONS_SQL),
 ]
 
 
