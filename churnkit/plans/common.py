@@ -57,6 +57,16 @@ class Context:
         return cur.withColumn("label", churn_label("Churn")).filter("label IS NOT NULL")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a job's result once, into the shared checkpoint folder.
+
+    Jobs that both write their result somewhere and return it use this, so
+    the plan runs once rather than once per use.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # DuckDB: current customer rows (newest upload wins), NaN as null.
 CURRENT_ROWS_SQL = """
 WITH distinct_recs_ AS (SELECT DISTINCT * FROM subscriber_records),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import risk
 from churnkit.operators.ordinal import ordinal
-from churnkit.plans.common import CURRENT_ROWS_SQL, TRIAGE_CTE_SQL, Context
+from churnkit.plans.common import CURRENT_ROWS_SQL, TRIAGE_CTE_SQL, Context, materialize
 from churnkit.sources.exports import write_per_account
 
 TRIAGE_INPUT = ["tenure", "MonthlyCharges", "Contract", "ChurnProba"]
@@ -116,7 +116,7 @@ def risk_alerts_job(spark: SparkSession, root: str, out_dir: str | None = None)
     The export leaves score and tier out; the returned rows keep the score.
     """
     from churnkit.session import output_path
-    rows = risk_alerts(Context(spark, root))
+    rows = materialize(risk_alerts(Context(spark, root)))
     target = out_dir or output_path(spark, root, "exports", "risk_alerts")
     write_per_account(rows.drop("churn_proba"), target)
     return rows
