@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows of a per-account side we broadcast to every task.
-# Per-account rows are a few dozen bytes, so this stays far below the
-# broadcast size limit; above it the join is left to a shuffle, where
-# adaptive execution splits a skewed account's partition.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest number of rows of a narrow side table (a few numbers or short
+# texts per row) we broadcast to every task: about a hundred megabytes at
+# most.  Wide side tables pass a lower cap.  Above the cap the join is left
+# to a shuffle, where adaptive execution splits a skewed account's partition.
+MAX_BROADCAST_ROWS = 1_000_000
+# Cap for wide per-account tables such as a fitted cleaner (dozens of values per row).
+MAX_WIDE_BROADCAST_ROWS = 100_000
 
 
 def account_count(uploads: DataFrame) -> int:
@@ -23,7 +25,7 @@ def account_count(uploads: DataFrame) -> int:
 
 
 def attach(rows: DataFrame, side: DataFrame, on, how: str = "left",
-           side_rows: int | None = None) -> DataFrame:
+           side_rows: int | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join a small side table onto ``rows``.
 
     The side is broadcast only when ``side_rows`` proves it small; without a
@@ -31,6 +33,6 @@ def attach(rows: DataFrame, side: DataFrame, on, how: str = "left",
     execution, which broadcasts at run time from measured sizes and splits
     skewed partitions otherwise.
     """
-    if side_rows is not None and side_rows <= MAX_BROADCAST_ROWS:
+    if side_rows is not None and side_rows <= max_rows:
         side = F.broadcast(side)
     return rows.join(side, on, how)

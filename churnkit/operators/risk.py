@@ -94,10 +94,27 @@ def top_per_account(df: DataFrame, order: list[Column], k: int, name: str = "ran
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
 
 
-def alerts(triaged: DataFrame, threshold: float = 0.6, limit: int = 50) -> DataFrame:
-    """Per account, rows with score above ``threshold``, riskiest first, up to ``limit``."""
+def alert_order(name: str) -> list[Column]:
+    """Alert list orders: riskiest first, most expensive first, or newest customers first."""
+    return {
+        "score": [F.col(P).desc()],
+        "charges": [F.col("MonthlyCharges").desc_nulls_last(), F.col(P).desc()],
+        "tenure": [F.col("tenure").asc_nulls_last(), F.col(P).desc()],
+    }[name]
+
+
+def alerts(triaged: DataFrame, threshold: float = 0.6, limit: int = 50, order: str = "score",
+           reason: str | None = None) -> DataFrame:
+    """Per account, rows with score above ``threshold`` in the chosen order, up to ``limit``.
+
+    ``order`` is 'score', 'charges' or 'tenure' (falling back to the score
+    when the column is absent); ``reason`` keeps one triage reason only.
+    """
     hot = triaged.filter(F.col(P) > threshold)
-    return top_per_account(hot, [F.col(P).desc(), F.col("customer_id")], limit)
+    if reason is not None:
+        hot = hot.filter(F.col("reason_code") == reason)
+    key = order if order == "score" or ({"charges": "MonthlyCharges"}.get(order, order) in hot.columns) else "score"
+    return top_per_account(hot, [*alert_order(key), F.col("customer_id")], limit)
 
 
 def alert_summary(triaged: DataFrame, threshold: float = 0.6) -> DataFrame:

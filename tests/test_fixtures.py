@@ -1,4 +1,4 @@
-"""The source application's own small examples, run through the operators."""
+"""Small documented examples (an upload and a scored report), run through the operators."""
 
 from pyspark.sql import functions as F
 

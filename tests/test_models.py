@@ -1,4 +1,4 @@
-"""Model jobs: exact TreeSHAP, split rules and the training contract."""
+"""Model jobs: exact TreeSHAP, split rules and the training rules."""
 
 from itertools import combinations
 from math import factorial
@@ -106,7 +106,7 @@ def test_split_counts_and_determinism(spark):
             assert abs(t_y - 0.2 * n_y) < 1
 
 
-def test_training_contract(spark, small_root):
+def test_training_rules(spark, small_root):
     out = models.train_churn_model(spark, small_root).collect()
     assert out
     for r in out:
@@ -126,3 +126,16 @@ def test_training_contract(spark, small_root):
 def test_resolution_matches_sql(spark, small_root):
     from tests.conftest import assert_same, duck
     assert_same(models.resolve_models(spark, small_root), duck(small_root), models.RESOLVE_MODELS_SQL)
+
+
+def test_resolved_bundle_loads_and_scores_like_training(spark, small_root):
+    from churnkit.operators import model
+    acct = models.resolve_models(spark, small_root).filter("source = 'account'").first().account_email
+    source, m, feats, store = models.resolved_bundle(spark, small_root, acct)
+    assert source == "account" and feats
+    train = spark.read.parquet(store.path("training")).filter(F.col("account_email") == acct)
+    again = model.score_group(m, feats, train).select("customer_id", "score")
+    held = spark.read.parquet(store.path("boosted", "holdout")).filter(F.col("account_email") == acct) \
+        .select("customer_id", F.col("score").alias("kept"))
+    joined = again.join(held, "customer_id").collect()
+    assert joined and all(abs(r.score - r.kept) < 1e-12 for r in joined)
