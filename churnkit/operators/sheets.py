@@ -68,8 +68,19 @@ def column_stats(typed: DataFrame) -> DataFrame:
         .drop("_all_binary")
 
 
-def detect_target(stats: DataFrame) -> DataFrame:
-    """Per sheet: label column by name, else by yes/no content, else none; plus candidates."""
+def detect_target(stats: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
+    """Per sheet: label column by name, else by yes/no content, else none; plus candidates.
+
+    ``overrides`` (sheet_id, target) names the label column of some sheets
+    explicitly; those sheets report method 'override'.
+    """
+    if overrides is not None:
+        found = detect_target(stats)
+        chosen = overrides.select("sheet_id", F.trim("target").alias("_o"))
+        out = found.join(chosen, "sheet_id", "left")
+        return out.select("sheet_id", "account_email", F.coalesce("_o", "target").alias("target"),
+                          F.when(F.col("_o").isNotNull(), "override").otherwise(F.col("method")).alias("method"),
+                          "candidates")
     by_name = F.lower("column_name").isin(TARGET_NAMES)
     per = stats.groupBy("sheet_id").agg(
         F.first("account_email").alias("account_email"),

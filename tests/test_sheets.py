@@ -33,3 +33,18 @@ def test_cardinality_within_bounds(spark, request, which):
         assert abs(got[k] - e) <= allowed, (k, got[k], e)
         if e <= 20:
             assert got[k] <= 20 + allowed
+
+
+def test_target_override(spark, sf_root):
+    from churnkit.operators import sheets as ops
+    from churnkit.sources.tables import Tables
+    stats = ops.column_stats(ops.typed_cells(Tables(spark, sf_root).upload_cells))
+    first = stats.select("sheet_id").distinct().orderBy("sheet_id").first().sheet_id
+    forced = spark.createDataFrame([(first, " nom")], "sheet_id long, target string")
+    got = {r.sheet_id: r for r in ops.detect_target(stats, forced).collect()}
+    plain = {r.sheet_id: r for r in ops.detect_target(stats).collect()}
+    assert got[first].target == "nom" and got[first].method == "override"
+    assert all(got[k] == plain[k] for k in plain if k != first)
+    roles = {r.column_name for r in ops.classify_columns(stats, ops.detect_target(stats, forced)).collect()
+             if r.sheet_id == first}
+    assert "nom" not in roles
