@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "spark.checkpoint.dir"
 
+# Folders made for local-mode applications that name none, by application id.
+_local_dirs: dict[str, str] = {}
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A single-machine session with adaptive execution on and no web UI."""
@@ -27,6 +30,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("CHURNKIT_DRIVER_MEMORY", "8g"))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
@@ -36,8 +40,8 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder the cluster names in
     ``spark.checkpoint.dir``.  Only a local-mode session without that setting
-    gets a fresh temporary folder, which is then recorded in the session so
-    every later job of the same session shares it.
+    gets a fresh temporary folder, which every later job of the same
+    application shares.
     """
     conf = spark.conf.get(WORK_DIR_CONF, None)
     if not conf:
@@ -48,8 +52,10 @@ def work_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"set {WORK_DIR_CONF} to a shared folder; a cluster job cannot use a machine-local one"
             )
-        conf = tempfile.mkdtemp(prefix="churnkit-")
-        spark.conf.set(WORK_DIR_CONF, conf)
+        app = spark.sparkContext.applicationId
+        if app not in _local_dirs:
+            _local_dirs[app] = tempfile.mkdtemp(prefix="churnkit-")
+        conf = _local_dirs[app]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(conf, "checkpoints"))
     return conf

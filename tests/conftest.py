@@ -5,7 +5,6 @@ from __future__ import annotations
 import decimal
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -24,8 +23,6 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=4, shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="churnkit-test-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
