@@ -25,6 +25,15 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def between(text: Column, separator: str) -> Column:
+    """The non-empty pieces of a text between runs of separators, a null text as empty.
+
+    Splitting takes time in proportion to the text; extracting all matches of a
+    pattern copies the text for every match.
+    """
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), separator, -1), "")
+
+
 def _short_running_totals(values: Column) -> Column:
     start = F.struct(F.lit(0).cast("long").alias("sum"), F.array().cast("array<bigint>").alias("out"))
     return F.aggregate(

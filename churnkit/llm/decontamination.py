@@ -10,17 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm.common import ascii_lower, table
+from churnkit.llm.common import ascii_lower, between, table
 from churnkit.operators.joins import MAX_WIDE_BROADCAST_ROWS
 
 # Words are runs of digits, letters a-z and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+ANY_CASE_NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 10
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+    return between(ascii_lower(text), NO_WORD)
 
 
 def item_windows(benchmark: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
@@ -44,24 +45,28 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     ``items``.  Null texts and texts without words never match.
     """
     grams = item_windows(benchmark, item_col, item_text_col, window)
-    grams = grams.withColumn("length", F.size("gram")).withColumn(
-        "hash", F.xxhash64(F.transform("gram", lambda w: F.xxhash64(w))))
-    by_length = {r.length: r.n for r in grams.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
+    by_length = {r.length: r.n for r in grams.groupBy(F.size("gram").alias("length"))
+                 .agg(F.count(F.lit(1)).alias("n")).collect()}
+    grams = grams.groupBy(F.xxhash64(F.transform("gram", lambda w: F.xxhash64(w))).alias("hash")) \
+        .agg(F.collect_list(F.struct("gram", "items")).alias("grams"))
     words = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
                         words_of(F.col(text_col)).alias("words"))
     words = words.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     lengths = F.array(*[F.lit(n) for n in sorted(by_length)]) if by_length else F.array().cast("array<int>")
     windows = words.select("*", F.explode(lengths).alias("span")).where(F.size("hashes") >= F.col("span"))
-    windows = windows.select("id", "text_key", "words", "span", F.posexplode(F.transform(
+    # The hashes are a column of their own before they become rows, so that rows do not carry copies of the text.
+    windows = windows.withColumn("seen", F.transform(
         F.sequence(F.lit(1), F.size("hashes") - F.col("span") + 1),
-        lambda at: F.xxhash64(F.slice("hashes", at, F.col("span"))))).alias("at", "seen"))
+        lambda at: F.xxhash64(F.slice("hashes", at, F.col("span")))))
+    windows = windows.select("id", "text_key", "words", "span", F.posexplode("seen").alias("at", "hash"))
     # A set too large to broadcast is looked up in parts of a proven size.
     parts = -(-sum(by_length.values()) // MAX_WIDE_BROADCAST_ROWS)
     hits = None
     for part in range(max(1, parts)):
         some = grams.where(F.pmod("hash", F.lit(max(1, parts))) == part) if parts > 1 else grams
-        same = (F.col("seen") == F.col("hash")) & (F.slice("words", F.col("at") + 1, F.col("span")) == F.col("gram"))
-        found = windows.join(F.broadcast(some), same).select("id", "text_key", "at", "span", "items")
+        same = F.filter("grams", lambda g: g["gram"] == F.slice("words", F.col("at") + 1, F.col("span")))
+        found = windows.join(F.broadcast(some), "hash").select("id", "text_key", "at", "span", F.explode(same).alias("g"))
+        found = found.select("id", "text_key", "at", "span", "g.items")
         hits = found if hits is None else hits.unionByName(found)
     inside = F.flatten(F.collect_set(F.sequence(F.col("at"), F.col("at") + F.col("span") - 1)))
     return hits.groupBy("id", "text_key").agg(
@@ -76,7 +81,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, cut: bool = False) -> D
     same = F.col("doc_id").eqNullSafe(F.col("leaked_id")) & (F.xxhash64("text") == F.col("leaked_key"))
     if not cut:
         return docs.join(found, same, "left_anti")
-    gaps, words = F.split("text", ANY_CASE_WORD, -1), F.regexp_extract_all("text", F.lit(ANY_CASE_WORD), F.lit(0))
+    gaps, words = F.split("text", ANY_CASE_WORD, -1), between(F.col("text"), ANY_CASE_NO_WORD)
     # Word i stands between gaps i and i + 1; a removed word takes the gap before it along.
     kept = F.transform(F.arrays_zip(gaps.alias("gap"), F.concat(words, F.array(F.lit(""))).alias("word")),
                        lambda p, i: F.when(F.array_contains("hit_words", i), "").otherwise(F.concat(p["gap"], p["word"])))
@@ -88,8 +93,8 @@ def leak_report(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its words, how many lie in test windows, and which items they come from."""
     docs = table(spark, root, "documents")
     found = leaks(docs, table(spark, root, "benchmark")).withColumnRenamed("doc_id", "leaked_id")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("key"), F.coalesce(
-        F.regexp_count("text", F.lit(ANY_CASE_WORD)), F.lit(0)).cast("long").alias("n_words"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("key"),
+                       F.size(between(F.col("text"), ANY_CASE_NO_WORD)).cast("long").alias("n_words"))
     same = F.col("doc_id").eqNullSafe(F.col("leaked_id")) & (F.col("key") == F.col("text_key"))
     count = lambda c: F.coalesce(F.size(c), F.lit(0)).cast("long")
     listed = F.coalesce(F.array_join("items", ","), F.lit(""))

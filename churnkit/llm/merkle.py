@@ -12,39 +12,36 @@ from pyspark.sql import functions as F
 
 from churnkit.llm.common import table
 
-# A run of up to five words with the white space after them.
-RUN = r"\s*+(?:\S++\s*+){1,5}"
+RUN_WORDS = 5
 MIN_LONG, MAX_LONG = -(1 << 63), (1 << 63) - 1
 
 
-def _hex8(value: Column) -> Column:
-    return F.lpad(F.hex(value.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")
-
-
 def merkle_tree(text: Column) -> Column:
-    """``struct(root, sections)`` of a text column.
+    """The tree of a text column: an array of sections, each an array of paragraphs.
 
-    Sections end at blank lines, paragraphs at line ends.  A section holds its
-    paragraphs, each with a ``node`` hash and the hashes of its ``runs`` of
-    words.  The root is a SHA-256 over all nodes.  A null text counts as empty.
+    Sections end at blank lines, paragraphs at line ends.  A paragraph has a
+    ``node`` hash and the hashes of its ``runs`` of up to five words.  A null
+    text counts as empty.
     """
-    sections = F.transform(F.split(F.coalesce(text, F.lit("")), r"(?<=\n)(?=\n)"), lambda section: F.transform(
-        F.split(section, r"\n"), lambda line: F.struct(
-            F.xxhash64(line).alias("node"),
-            F.transform(F.regexp_extract_all(line, F.lit(RUN), F.lit(0)),
-                        lambda run: F.lower(_hex8(F.xxhash64(run)))).alias("runs"))))
-    return sections
+    sections = F.transform(F.split(F.coalesce(text, F.lit("")), r"(?<=\n)(?=\n)"),
+                           lambda section: F.transform(F.split(section, "\n"), lambda line: F.split(line, " ")))
+    run = lambda words, i: F.hash(F.slice(words, i * RUN_WORDS + 1, RUN_WORDS))
+    return F.transform(sections, lambda section: F.transform(section, lambda words: F.struct(
+        F.xxhash64(words).alias("node"),
+        F.transform(F.sequence(F.lit(0), F.floor((F.size(words) - 1) / RUN_WORDS).cast("int")),
+                    lambda i: run(words, i)).alias("runs"))))
 
 
 def tree_root(tree: Column) -> Column:
+    """SHA-256 over the section hashes, which are over the paragraph hashes."""
     nodes = F.transform(tree, lambda section: F.hex(F.xxhash64(F.transform(section, lambda p: p["node"]))))
     return F.sha2(F.array_join(nodes, ","), 256)
 
 
 def tree_text(tree: Column) -> Column:
-    """The tree as text: root, then sections by ``/``, paragraphs by ``.``, eight digits a run."""
+    """The tree as text: root, then sections by ``/``, paragraphs by ``.`` and runs by spaces."""
     return F.concat_ws("/", tree_root(tree), F.array_join(F.transform(tree, lambda section: F.array_join(
-        F.transform(section, lambda p: F.array_join(p["runs"], "")), ".")), "/"))
+        F.transform(section, lambda p: F.array_join(p["runs"].cast("array<string>"), " ")), ".")), "/"))
 
 
 def changed_paragraphs(one: Column, other: Column) -> Column:
@@ -55,14 +52,15 @@ def changed_paragraphs(one: Column, other: Column) -> Column:
     return F.array_sort(F.array_distinct(F.transform(differ, lambda p: F.struct(p["section"], p["paragraph"]))))
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """Share, 0 to 1, of the distinct word runs that two fingerprints have in common; 1 for equal roots."""
-    runs = lambda tree: F.array_distinct(F.regexp_extract_all(
-        F.substring(tree, 65, 1 << 30), F.lit("[0-9a-f]{8}"), F.lit(0)))
-    total = F.size(runs(one)) + F.size(runs(other))
-    common = F.size(F.array_intersect(runs(one), runs(other)))
-    return F.when(F.left(one, F.lit(64)) == F.left(other, F.lit(64)), 1.0) \
-        .when(total == 0, 0.0).otherwise(2.0 * common / total)
+def tree_runs(tree: Column) -> Column:
+    """The distinct run hashes of a tree."""
+    return F.array_distinct(F.flatten(F.transform(tree, lambda section: F.flatten(
+        F.transform(section, lambda p: p["runs"])))))
+
+
+def likeness(runs: Column, other_runs: Column) -> Column:
+    """Share, 0 to 1, of the distinct word runs that two fingerprints have in common."""
+    return 2.0 * F.size(F.array_intersect(runs, other_runs)) / (F.size(runs) + F.size(other_runs))
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -117,10 +115,9 @@ def fingerprint_report(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         merkle_tree(F.col("text")).alias("tree"), merkle_tree(F.col("edited")).alias("edited_tree"),
         merkle_tree(F.col("next_text")).alias("next_tree"))
-    docs = docs.select(
+    docs = docs.withColumns({f"{name}runs": tree_runs(F.col(f"{name}tree")) for name in ("", "edited_", "next_")})
+    return docs.select(
         "doc_id", "n_chars", "edited_sha256", tree_text(F.col("tree")).alias("fingerprint"),
-        tree_text(F.col("edited_tree")).alias("edited_fingerprint"), tree_text(F.col("next_tree")).alias("next_"))
-    mine = F.col("fingerprint")
-    return docs.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                       likeness(mine, F.col("edited_fingerprint")).alias("near_edited"),
-                       likeness(mine, F.col("next_")).alias("near_next"))
+        tree_text(F.col("edited_tree")).alias("edited_fingerprint"),
+        likeness(F.col("runs"), F.col("edited_runs")).alias("near_edited"),
+        likeness(F.col("runs"), F.col("next_runs")).alias("near_next"))

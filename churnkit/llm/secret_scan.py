@@ -22,22 +22,15 @@ MIN_ASSIGNED = 12
 OPAQUE = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = [k for k, _ in BASE_KINDS] + ["opaque"]
 
+# Stands round the matches while a text is cut; no pattern matches it.
+MARK = "\u0000"
 SPAN = "struct<start:bigint,rank:int,end:bigint,value:bigint>"
 
 
-def _steps(text: Column, pattern: str, hits: Column) -> Column:
-    """From each match's end back to the end before: the text between them plus the match."""
-    gaps = F.split(text, pattern, -1)
-    steps = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits,
-                       lambda gap, hit: (F.char_length(gap) + F.char_length(hit)).cast("bigint"))
-    return F.when(F.size(hits) > 0, steps)
-
-
-def _blank(text: Column, pattern: str, hits: Column) -> Column:
-    """The text with each match overwritten by spaces, positions unchanged."""
-    filled = F.zip_with(F.split(text, pattern, -1), hits,
-                        lambda gap, hit: F.concat(gap, F.repeat(F.lit(" "), F.coalesce(F.char_length(hit), F.lit(0)))))
-    return F.when(F.size(hits) > 0, F.array_join(filled, "")).otherwise(text)
+def _pieces(text: Column, pattern: str) -> Column:
+    """The text cut at its matches: gap, match, gap, match, ..., gap."""
+    marked = F.regexp_replace(F.replace(text, F.lit(MARK), F.lit(" ")), pattern, f"{MARK}$0{MARK}")
+    return F.split(marked, MARK, -1)
 
 
 def candidate_spans(docs: DataFrame, text: str) -> DataFrame:
@@ -47,28 +40,30 @@ def candidate_spans(docs: DataFrame, text: str) -> DataFrame:
     overlap; opaque tokens are sought only outside the other kinds.
     """
     found, out = [], docs.withColumn("rest", F.col(text))
+    is_match = lambda i: i % 2 == 1
     for rank, (kind, pattern) in enumerate([*BASE_KINDS, ("opaque", OPAQUE)]):
-        source = "rest" if kind == "opaque" else text
-        out = out.withColumn("hits", F.regexp_extract_all(source, F.lit(pattern), F.lit(0)))
-        out = out.withColumn("steps", _steps(F.col(source), pattern, F.col("hits")))
-        out = out.withColumn("ends", F.when(F.size("hits") > 0, running_totals(F.col("steps")))
-                             .otherwise(F.array().cast("array<bigint>")))
-        value = (lambda hit: F.regexp_extract(hit, ASSIGN, 1)) if kind == "assign" else (lambda hit: hit)
-        spans = F.zip_with("hits", "ends", lambda hit, end: F.struct(
-            (end - F.char_length(hit)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-            value(hit).alias("value")))
+        out = out.withColumn("pieces", _pieces(F.col("rest" if kind == "opaque" else text), pattern))
+        out = out.withColumn("lengths", F.transform("pieces", lambda p: F.char_length(p).cast("bigint")))
+        out = out.withColumn("ends", F.when(F.size("pieces") > 1, running_totals(F.col("lengths"))))
+        value = (lambda match: F.regexp_extract(match, ASSIGN, 1)) if kind == "assign" else (lambda match: match)
+        spans = F.transform("pieces", lambda p, i: F.when(is_match(i), F.struct(
+            (F.element_at("ends", i + 1) - F.char_length(p)).alias("start"), F.lit(rank).alias("rank"),
+            F.element_at("ends", i + 1).alias("end"), value(p).alias("value"))))
+        keep = lambda s: s.isNotNull()
         if kind == "assign":
-            spans = F.filter(spans, lambda s: F.char_length(s["value"]) >= MIN_ASSIGNED)
+            keep = lambda s: F.char_length(s["value"]) >= MIN_ASSIGNED
         if kind == "opaque":
-            spans = F.filter(spans, lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[a-z]")
-                             & s["value"].rlike("[A-Z]"))
-        hashed = F.transform(spans, lambda s: s.withField("value", F.xxhash64(s["value"])))
-        out = out.withColumn(f"spans_{kind}", hashed.cast(f"array<{SPAN}>"))
+            keep = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z]")
+        hashed = F.transform(F.filter(spans, keep), lambda s: s.withField("value", F.xxhash64(s["value"])))
+        out = out.withColumn(f"spans_{kind}", F.when(F.size("pieces") > 1, hashed)
+                             .otherwise(F.array()).cast(f"array<{SPAN}>"))
         if kind != "opaque":
-            out = out.withColumn("hits", F.regexp_extract_all("rest", F.lit(pattern), F.lit(0)))
-            out = out.withColumn("rest", _blank(F.col("rest"), pattern, F.col("hits")))
+            out = out.withColumn("pieces", _pieces(F.col("rest"), pattern))
+            blank = F.array_join(F.transform("pieces", lambda p, i: F.when(
+                is_match(i), F.repeat(F.lit(" "), F.char_length(p))).otherwise(p)), "")
+            out = out.withColumn("rest", F.when(F.size("pieces") > 1, blank).otherwise(F.col("rest")))
         found.append(f"spans_{kind}")
-    return out.withColumn("spans", F.array_sort(F.concat(*found))).drop("rest", "hits", "steps", "ends", *found)
+    return out.withColumn("spans", F.array_sort(F.concat(*found))).drop("rest", "pieces", "lengths", "ends", *found)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnkit.llm.common import pinned, table
+from churnkit.llm.common import between, pinned, table
 from churnkit.operators.joins import attach
 from churnkit.operators.ordinal import ordinal
 
@@ -23,7 +23,7 @@ SLICE_BITS = 10
 
 
 def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.size(between(text, r"[\x20\x09-\x0D]+")).cast("long")
 
 
 def queue_position(id_col: str, text_col: str, seed: int = 0) -> Column:
