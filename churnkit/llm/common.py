@@ -20,6 +20,16 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def row_key(id_: Column, text_hash: Column) -> list[Column]:
+    """Columns ``id_key`` and ``text_key`` that tell a row by id and text, never null."""
+    return [F.coalesce(id_.cast("long"), F.lit(-(1 << 63))).alias("id_key"), text_hash.alias("text_key")]
+
+
+def fold(id_col: str, folds: int) -> Column:
+    """A fixed fold number for an id, from the checksum of its text; null for a null id."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only, so positions and other alphabets stay as they are."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
