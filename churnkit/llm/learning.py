@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-import zlib
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+# Word beginnings of these lengths count besides the whole words, as word stems do in inflected languages.
+STEMS = range(5, 10)
+
+
 def word_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the distinct words of a text, case ignored, in ascending order."""
-    words = set(_WORD.findall((text or "").lower()))
-    return np.unique(np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) >> 1 for w in words), np.int32))
+    """Hashes of the distinct words of a text and of their stems, case ignored, in ascending order."""
+    words = {w.encode("utf-8", "replace") for w in _WORD.findall((text or "").lower())}
+    stems = {w[:n] + b"-" for n in STEMS for w in words if len(w) > n}
+    return np.unique(np.fromiter((crc32(w) >> 1 for w in words | stems), np.int32))
 
 
 def sample_about(rows: DataFrame, n: int, key: str) -> DataFrame:
