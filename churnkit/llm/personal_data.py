@@ -156,7 +156,7 @@ class Tagger:
 
 
 def _training_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One window per span, and one per text for stretches with digits but no span."""
+    """One window per span (its spans as kind, start, end in one list), and one per text with digits but no span."""
     for batch in batches:
         rows = []
         for text in batch["text"]:
@@ -166,7 +166,8 @@ def _training_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 start = max(0, centre - 20 - centre % 17)
                 inside = [(k, s - start, e - start) for k, s, e in spans if s >= start and e <= start + WINDOW // 2 + 32]
                 rows.append((text[start:start + WINDOW // 2 + 32], inside))
-        yield pd.DataFrame({"window": [r[0] for r in rows], "spans": [[list(s) for s in r[1]] for r in rows]})
+        yield pd.DataFrame({"window": pd.Series([r[0] for r in rows], dtype=object),
+                            "spans": pd.Series([[v for span in r[1] for v in span] for r in rows], dtype=object)})
 
 
 def looser(window: str, spans: list[tuple[int, int, int]]) -> tuple[str, list[tuple[int, int, int]]]:
@@ -183,11 +184,11 @@ def looser(window: str, spans: list[tuple[int, int, int]]) -> tuple[str, list[tu
 def learn_personal_data(docs: DataFrame, text_col: str = "text") -> Tagger:
     """Train the tagger on spans that the patterns find in a bounded sample of documents."""
     texts = docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL")
-    rows = sample_about(texts, MAX_DOCS, "text").mapInPandas(_training_windows, "window string, spans array<array<int>>")
+    rows = sample_about(texts, MAX_DOCS, "text").mapInPandas(_training_windows, "window string, spans array<int>")
     rows = rows.orderBy(F.size("spans") == 0, F.xxhash64("window")).limit(MAX_WINDOWS).toPandas()
     windows, spans = [], []
     for window, own in zip(rows["window"], rows["spans"], strict=True):
-        own = sorted((tuple(int(v) for v in s) for s in own), key=lambda s: s[1])
+        own = sorted((tuple(map(int, own[i:i + 3])) for i in range(0, len(own), 3)), key=lambda s: s[1])
         windows.append(window)
         spans.append(own)
         if own and own[0][0] in (0, 3) and all(a[2] <= b[1] for a, b in zip(own, own[1:])):

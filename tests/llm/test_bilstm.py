@@ -13,7 +13,7 @@ def _batch(one_hot):
     return x, mask, rng.integers(0, 3, (5, 3)) * mask.astype(int)
 
 
-@pytest.mark.parametrize("one_hot,crf", itertools.product([True, False], [True, False]))
+@pytest.mark.parametrize("one_hot,crf", list(itertools.product([True, False], repeat=2)))
 def test_gradients_match_finite_differences(one_hot, crf):
     x, mask, labels = _batch(one_hot)
     net = BiLSTM(4, 3, 3, one_hot)
