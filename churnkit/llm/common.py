@@ -14,6 +14,17 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def long_texts(docs: DataFrame, rows: int = 1000) -> DataFrame:
+    """Have Python workers take fewer rows at a time in this session, since every row may hold a long text."""
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_CONF)) <= rows:
+        conf.set(BATCH_CONF, str(rows))
+    return docs
+
+
 def pinned(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder, which outlives executors."""
     work_dir(df.sparkSession)

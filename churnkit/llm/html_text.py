@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.bilstm import BiLSTM
-from churnkit.llm.common import table
+from churnkit.llm.common import long_texts, table
 from churnkit.llm.learning import sample_about
 
 PATH_SLOTS, WORD_SLOTS = 128, 32
@@ -216,7 +216,7 @@ def learn_layout(pages: DataFrame, html_col: str = "html", layouts: int = 3, see
 
 def main_text(pages: DataFrame, labeller: BlockLabeller, html: str = "html") -> Column:
     """The article's blocks, joined by blank lines; a null or empty page gives an empty text."""
-    shared = pages.sparkSession.sparkContext.broadcast(labeller)
+    shared = long_texts(pages).sparkSession.sparkContext.broadcast(labeller)
 
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for pages_ in batches:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm.common import fold, table
+from churnkit.llm.common import fold, long_texts, table
 
 SLOTS = 1 << 16
 # First code points of the scripts told apart, in order: Latin, Greek, Cyrillic, Armenian,
@@ -26,7 +26,8 @@ SCRIPT_STARTS = np.array([0x0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00,
 SWITCH_PENALTY = 12.0
 # A language is a candidate for a script that holds this share of its letters.
 SCRIPT_SHARE = 0.01
-CHUNK = 1 << 21
+# Characters turned into arrays at once, and characters whose words are labelled together.
+CHUNK, GROUP = 1 << 18, 1 << 22
 UNKNOWN = "und"
 
 
@@ -57,13 +58,13 @@ class Words:
         self.texts = np.searchsorted(np.cumsum([len(t) + 2 for t in texts]), at[first], side="right")
 
 
-def _chunks(texts: pd.Series) -> Iterator[tuple[int, list[str]]]:
-    """Runs of texts of bounded total length, with the place of the first."""
+def _chunks(texts: pd.Series | list[str], limit: int) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts that end once they reach ``limit`` characters, with the place of the first."""
     start, size, out = 0, 0, []
     for i, text in enumerate(texts):
         out.append(text or "")
         size += len(out[-1])
-        if size >= CHUNK:
+        if size >= limit:
             yield start, out
             start, size, out = i + 1, 0, []
     if out:
@@ -75,7 +76,7 @@ def _count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
             total = totals.setdefault(lang, np.zeros(SLOTS + len(SCRIPT_STARTS), np.int64))
-            for _, chunk in _chunks(texts):
+            for _, chunk in _chunks(texts, CHUNK):
                 words = Words(chunk)
                 total[:SLOTS] += np.bincount(words.slots, minlength=SLOTS)
                 total[SLOTS:] += np.bincount(words.scripts, words.lengths, len(SCRIPT_STARTS)).astype(np.int64)
@@ -96,10 +97,19 @@ class LanguageModel:
         possible[~possible.any(axis=1)] = True
         self.barred = np.where(possible, 0, -1e4).astype(np.float32)
 
-    def spans(self, words: Words, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-        """Language index of every word, and the word scores."""
-        scores = np.add.reduceat(self.scores[words.slots], words.starts) + self.barred[words.scripts]
-        counts = np.bincount(words.texts, minlength=n_texts)
+    def score_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of all words in turn: scores per language, letters, and the text each stands in."""
+        parts = [(np.zeros((0, len(self.langs)), np.float32), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for first, chunk in _chunks(texts, CHUNK):
+            words = Words(chunk)
+            if len(words.starts):
+                scores = np.add.reduceat(self.scores[words.slots], words.starts) + self.barred[words.scripts]
+                parts.append((scores, words.lengths, words.texts + first))
+        return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
+
+    def spans(self, scores: np.ndarray, text_of: np.ndarray, n_texts: int) -> np.ndarray:
+        """Language index of every word: the best path through each text, switches penalised."""
+        counts = np.bincount(text_of, minlength=n_texts)
         first = np.cumsum(counts) - counts
         order = np.argsort(-counts, kind="stable")
         active = np.searchsorted(-counts[order], -np.arange(counts.max(initial=0)), side="left")
@@ -121,21 +131,18 @@ class LanguageModel:
             here = first[order[:n]] + step
             top, stay = steps[step]
             labels[here - 1] = np.where(stay[np.arange(n), labels[here]], labels[here], top)
-        return labels, scores
+        return labels
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Per text the language of most letters, and a score from 0 to 1."""
-        words = Words(texts)
-        names, sure = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        if not len(words.starts):
-            return names, sure
-        labels, scores = self.spans(words, len(texts))
+        scores, lengths, text_of = self.score_words(texts)
+        labels = self.spans(scores, text_of, len(texts))
         letters = np.zeros((len(texts), len(self.langs)))
-        np.add.at(letters, (words.texts, labels), words.lengths)
+        np.add.at(letters, (text_of, labels), lengths)
         lang = letters.argmax(axis=1)
         own = np.zeros((len(texts), len(self.langs)))
-        mine = labels == lang[words.texts]
-        np.add.at(own, words.texts[mine], scores[mine])
+        mine = labels == lang[text_of]
+        np.add.at(own, text_of[mine], scores[mine])
         # Share of the letters in that language, times how surely its words are not of another.
         certain = 1 / np.exp(own - own[np.arange(len(texts)), lang][:, None]).clip(0, 1e9).sum(axis=1)
         total = letters.sum(axis=1)
@@ -145,7 +152,7 @@ class LanguageModel:
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Count trigrams over all labelled texts; the driver gets one row per language and slot in use."""
-    labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
+    labelled = long_texts(docs).select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
     counts = labelled.mapInPandas(_count_trigrams, "lang string, slot int, n long") \
         .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
     langs = sorted(counts["lang"].unique())
@@ -160,11 +167,11 @@ def language_of(docs: DataFrame, model: LanguageModel, text: str = "text") -> Co
 
     Texts that are null or have no letters are ``und`` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = long_texts(docs).sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            parts = [shared.value.predict(chunk) for _, chunk in _chunks(texts)]
+            parts = [shared.value.predict(chunk) for _, chunk in _chunks(texts, GROUP)]
             yield pd.DataFrame({"lang": [x for names, _ in parts for x in names],
                                 "score": np.concatenate([s for _, s in parts]) if parts else []})
 

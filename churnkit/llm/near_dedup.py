@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from churnkit.llm.common import pinned, row_key, table
+from churnkit.llm.common import long_texts, pinned, row_key, table
 from churnkit.llm.components import connected_components
 
 SHINGLE = 3
@@ -189,7 +189,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keep one result row each.
     """
     fingerprint = F.pandas_udf(lambda texts: texts.map(lambda t: simhash(t, shingle)).astype("int64"), LongType())
-    rows = pinned(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
+    rows = pinned(long_texts(docs).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
                               fingerprint(F.col(text_col)).alias("print")))
     prints = pinned(rows.groupBy("print").agg(F.min("id").alias("first")))
     roots = connected_components(near_fingerprints(prints.select("print"), max_bits, bucket=bucket))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.bilstm import BiLSTM, viterbi
-from churnkit.llm.common import table
+from churnkit.llm.common import long_texts, table
 from churnkit.llm.learning import sample_about
 
 KINDS = ("email", "ip", "card", "phone")
@@ -183,7 +183,7 @@ def looser(window: str, spans: list[tuple[int, int, int]]) -> tuple[str, list[tu
 
 def learn_personal_data(docs: DataFrame, text_col: str = "text") -> Tagger:
     """Train the tagger on spans that the patterns find in a bounded sample of documents."""
-    texts = docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL")
+    texts = long_texts(docs).select(F.col(text_col).alias("text")).where("text IS NOT NULL")
     rows = sample_about(texts, MAX_DOCS, "text").mapInPandas(_training_windows, "window string, spans array<int>")
     rows = rows.orderBy(F.size("spans") == 0, F.xxhash64("window")).limit(MAX_WINDOWS).toPandas()
     windows, spans = [], []
@@ -208,7 +208,7 @@ def personal_spans(docs: DataFrame, tagger: Tagger, text: str = "text") -> Colum
     adds spans that pass the same checks and do not touch a regular one.  A
     null text counts as empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = long_texts(docs).sparkSession.sparkContext.broadcast(tagger)
 
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm.common import fold, table
+from churnkit.llm.common import fold, long_texts, table
 from churnkit.llm.learning import Adam, sample_about, sigmoid, word_hashes
 
 # Bounds of the training sample, in documents.
@@ -84,7 +84,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> WordModel:
     labels = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
     hashes = F.pandas_udf(lambda texts: texts.map(word_hashes), "array<int>")
-    texts = docs.select("doc_id", "text")
+    texts = long_texts(docs).select("doc_id", "text")
     positive = texts.join(sample_about(labels.where("toxic = 1"), MAX_POSITIVE, "doc_id"), "doc_id", "left_semi")
     collect = lambda rows: [np.asarray(r, np.int32) for r in rows.select(hashes("text").alias("s")).toPandas()["s"]]
     found = collect(positive)
@@ -94,7 +94,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> WordModel:
 
 def toxicity(docs: DataFrame, model: WordModel, text: str = "text") -> Column:
     """Score of a text from 0 to 1; a null text scores like an empty one."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = long_texts(docs).sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
