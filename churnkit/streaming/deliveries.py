@@ -24,13 +24,15 @@ LATENESS = "45 days"
 
 def daily_counts(log: DataFrame) -> DataFrame:
     """Streaming (or batch) daily sends and failures per account, replays dropped."""
-    # Watermarks need a zoned timestamp; the cast keeps the wall-clock time in the session zone.
-    d = log.withColumn("_sent", F.col("sent_at").cast("timestamp"))
+    # Watermarks need a zoned timestamp and day windows start at midnight UTC, so the
+    # wall-clock time is read as if it were UTC, and back again for the day's date.
+    zone = log.sparkSession.conf.get("spark.sql.session.timeZone")
+    d = log.withColumn("_sent", F.from_utc_timestamp(F.col("sent_at").cast("timestamp"), zone))
     d = d.withWatermark("_sent", LATENESS).dropDuplicatesWithinWatermark(["send_id"])
     failed = F.coalesce(F.lower("status").contains("fail"), F.lit(False))
     agg = d.groupBy("account_email", F.window("_sent", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("n_sends"), count_if(failed).alias("n_failed"))
-    return agg.select("account_email", F.to_date(F.col("w.start")).alias("day"), "n_sends", "n_failed")
+    return agg.select("account_email", F.to_date(F.to_utc_timestamp("w.start", zone)).alias("day"), "n_sends", "n_failed")
 
 
 def start_daily(spark: SparkSession, log: DataFrame, table: str, checkpoint: str,

@@ -1,4 +1,4 @@
-"""Small documented examples (an upload and a scored report), run through the operators."""
+"""A small upload and a small scored report, made up to sit on the rules' boundaries."""
 
 from pyspark.sql import functions as F
 
@@ -7,17 +7,16 @@ from churnkit.operators import profile, report, risk
 
 
 def test_five_row_upload(spark):
-    # The documented five-row upload example.
-    rows = [(12, 65.5, 786, "Month-to-month", "No"), (3, 89.0, 267, "Month-to-month", "Yes"),
-            (48, 45.0, 2160, "Two year", "No"), (7, 92.0, 644, "Month-to-month", "Yes"),
-            (36, 55.0, 1980, "One year", "No")]
+    rows = [(13, 61.5, 800, "Month-to-month", "No"), (6, 97.0, 582, "Month-to-month", "Yes"),
+            (60, 40.0, 2400, "Two year", "No"), (8, 91.0, 728, "Month-to-month", "Yes"),
+            (30, 52.0, 1560, "One year", "No")]
     df = spark.createDataFrame(rows, "tenure long, MonthlyCharges double, TotalCharges long, Contract string, Churn string")
     df = df.withColumn("account_email", F.lit("a")).withColumn("customer_id", F.monotonically_increasing_id().cast("string")) \
         .withColumn("ChurnProba", F.lit(0.7))
     t = risk.triage(df).orderBy("tenure").collect()
     by_tenure = {r.tenure: r.reason_code for r in t}
-    assert by_tenure[3] == "no_commitment" and by_tenure[7] == "no_commitment" and by_tenure[12] == "no_commitment"
-    assert by_tenure[36] == "general_dissatisfaction" and by_tenure[48] == "general_dissatisfaction"
+    assert by_tenure == {6: "new_price_pressure", 8: "no_commitment", 13: "no_commitment",
+                         30: "general_dissatisfaction", 60: "general_dissatisfaction"}
     full = df
     for c in ["customerID", "nom", "email", "telephone", "gender", "Partner", "Dependents", "PhoneService",
               "InternetService", "OnlineSecurity", "TechSupport", "PaperlessBilling", "PaymentMethod", "notes"]:
@@ -29,14 +28,13 @@ def test_five_row_upload(spark):
 
 
 def test_three_row_report(spark):
-    # The documented three-row scored report example.
-    rows = [(12, 65.5, 786, "0", 0.25), (24, 89.0, 2136, "1", 0.85), (6, 45.0, 270, "0", 0.15)]
+    rows = [(15, 60.0, 900, "0", 0.3), (20, 95.0, 1900, "1", 0.61), (9, 42.0, 378, "0", 0.35)]
     df = spark.createDataFrame(rows, "tenure long, MonthlyCharges double, TotalCharges long, Churn string, ChurnProba double") \
         .withColumn("account_email", F.lit("a")).withColumn("customer_id", F.col("tenure").cast("string"))
     r = report.tier_report(df, "account_email").first()
     assert (r.total, r.n_high, r.n_medium, r.n_low, r.churn_pct) == (3, 1, 0, 2, 33.3)
     top = risk.top_per_account(df, [F.col("ChurnProba").desc(), F.col("customer_id")], 10).orderBy("rank").collect()
-    assert [x.tenure for x in top] == [24, 12, 6]
+    assert [x.tenure for x in top] == [20, 9, 15]
     assert risk.champions(df).count() == 0
 
 
