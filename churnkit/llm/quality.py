@@ -50,7 +50,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     labels = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id") \
         .agg(F.min("quality").alias("quality"))
     shape = F.pandas_udf(lambda texts: texts.map(shape_of), "array<double>")
-    rows = long_texts(docs).select("doc_id", "text").join(sample_about(labels, MAX_LABELLED, "doc_id"), "doc_id") \
+    rows = long_texts(docs).select("doc_id", "text").join(F.broadcast(sample_about(labels, MAX_LABELLED, "doc_id")), "doc_id") \
         .select(shape("text").alias("shape"), "quality").toPandas()
     if rows.empty:
         return np.zeros(len(shape_of("")))

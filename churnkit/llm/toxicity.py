@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm.common import fold, long_texts, table
+from churnkit.llm.common import fold, long_texts, pinned, table
 from churnkit.llm.learning import Adam, sample_about, sigmoid, word_hashes
 
 # Bounds of the training sample, in documents.
@@ -23,6 +23,8 @@ MAX_POSITIVE, MAX_UNLABELLED = 4_000, 12_000
 # A word counts if its share among toxic texts exceeds that among the others by
 # so many standard errors, and by so many times.
 MIN_ERRORS, MIN_LIFT = 5.0, 3.0
+# Bound on the words of the model.
+MAX_WORDS = 1_000
 THRESHOLD = 0.7
 
 
@@ -37,29 +39,30 @@ class WordModel:
         return float(sigmoid(self.weights[own].sum() + self.bias))
 
 
-def telling_words(positive: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
-    """Hashes of the words that are clearly more common in toxic texts."""
-    words, counts = np.unique(np.concatenate(positive), return_counts=True)
-    others, other_counts = np.unique(np.concatenate(unlabelled), return_counts=True)
-    place = np.minimum(np.searchsorted(others, words), max(0, len(others) - 1))
-    base = np.where(others[place] == words, other_counts[place], 0) if len(others) else np.zeros(len(words))
-    share, base = counts / len(positive), (base + 0.5) / len(unlabelled)
-    return words[(share - base > MIN_ERRORS * np.sqrt(base / len(positive))) & (share > MIN_LIFT * base)
-                 & (counts >= MIN_ERRORS)]
+def telling_words(sample: DataFrame, n_positive: int, n_other: int) -> np.ndarray:
+    """Ascending hashes of the words that are clearly more common in toxic texts, the clearest ``MAX_WORDS``.
+
+    ``sample`` has ``words`` and ``toxic`` (1 or 0) per text.
+    """
+    counts = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+        F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_other"))
+    share, base = F.col("in_toxic") / n_positive, (F.col("in_other") + 0.5) / n_other
+    errors = (share - base) / F.sqrt(base / n_positive)
+    clear = counts.where((F.col("in_toxic") >= MIN_ERRORS) & (share > MIN_LIFT * base) & (errors > MIN_ERRORS))
+    return np.sort(np.array([r.word for r in clear.orderBy(errors.desc(), "word").limit(MAX_WORDS).collect()], np.int32))
 
 
-def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
+def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndarray], known: np.ndarray, prior: float,
                             steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> WordModel:
     """Fit word weights by the non-negative risk estimator.
 
-    Texts are arrays of word hashes; ``prior`` is the share of positive texts
+    Texts are arrays of word hashes, ``known`` are the words to weigh; ``prior`` is the share of positive texts
     among the unlabelled ones.  Without examples every text scores the prior.
     """
     bias = np.full(1, np.log(prior / (1 - prior)))
-    known = telling_words(positive, unlabelled) if positive and unlabelled else np.zeros(0, np.int32)
-    if not len(known):
-        return WordModel(known, np.zeros(0), float(bias[0]))
-    has = np.stack([np.isin(known, d, assume_unique=True) for d in positive + unlabelled]).astype(np.float64)
+    if not len(known) or not positive or not unlabelled:
+        return WordModel(known, np.zeros(len(known)), float(bias[0]))
+    has = np.stack([np.isin(known, d, assume_unique=True) for d in positive + unlabelled]).astype(np.float32)
     n_pos, n_other = len(positive), len(unlabelled)
     weights = np.zeros(len(known))
     adam = Adam([weights, bias], rate)
@@ -85,11 +88,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> WordModel:
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
     hashes = F.pandas_udf(lambda texts: texts.map(word_hashes), "array<int>")
     texts = long_texts(docs).select("doc_id", "text")
-    positive = texts.join(sample_about(labels.where("toxic = 1"), MAX_POSITIVE, "doc_id"), "doc_id", "left_semi")
-    collect = lambda rows: [np.asarray(r, np.int32) for r in rows.select(hashes("text").alias("s")).toPandas()["s"]]
-    found = collect(positive)
+    hashes = F.pandas_udf(lambda texts: texts.map(word_hashes), "array<int>")
+    confirmed = F.broadcast(sample_about(labels.where("toxic = 1").select("doc_id"), MAX_POSITIVE, "doc_id"))
     others = sample_about(texts.where("doc_id IS NOT NULL"), MAX_UNLABELLED, "doc_id")
-    return fit_positive_unlabelled(found, collect(others), min(max(prior, 1e-3), 0.999))
+    sample = pinned(texts.join(confirmed, "doc_id", "left_semi").withColumn("toxic", F.lit(1))
+                    .union(others.withColumn("toxic", F.lit(0))).select("toxic", hashes("text").alias("words")))
+    sizes = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_positive, n_other = sizes.get(1, 0), sizes.get(0, 0)
+    known = telling_words(sample, n_positive, n_other) if n_positive and n_other else np.zeros(0, np.int32)
+    # Only the telling words of each text travel to the driver.
+    own = F.array_intersect("words", F.lit(known.tolist()) if len(known) else F.array().cast("array<int>"))
+    rows = sample.select("toxic", own.alias("words")).toPandas()
+    split = lambda toxic: [np.asarray(w, np.int32) for w in rows["words"][rows["toxic"] == toxic]]
+    return fit_positive_unlabelled(split(1), split(0), known, min(max(prior, 1e-3), 0.999))
 
 
 def toxicity(docs: DataFrame, model: WordModel, text: str = "text") -> Column:

@@ -144,9 +144,10 @@ def test_languages_and_mixed_texts(make_docs):
 def test_positive_unlabelled_fit_finds_the_toxic_word():
     rng = np.random.default_rng(1)
     doc = lambda toxic: np.unique(np.append(rng.integers(10, 500, 40), [5] if toxic else [600])).astype(np.int32)
-    model = fit_positive_unlabelled([doc(True) for _ in range(200)], [doc(i % 10 == 0) for i in range(2000)], 0.1)
+    model = fit_positive_unlabelled([doc(True) for _ in range(200)], [doc(i % 10 == 0) for i in range(2000)],
+                                    np.array([5, 600], np.int32), 0.1)
     at = dict(zip(model.words.tolist(), model.weights, strict=True))
-    assert at[5] + model.bias > 1 and model.bias < -1
+    assert at[5] + model.bias > 1 and at[600] + model.bias < -1
 
 
 def test_personal_data_patterns_and_tagger():
