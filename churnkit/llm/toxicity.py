@@ -64,7 +64,7 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
         return WordModel(known, np.zeros(len(known)), float(bias[0]))
     has = np.stack([np.isin(known, d, assume_unique=True) for d in positive + unlabelled]).astype(np.float32)
     n_pos, n_other = len(positive), len(unlabelled)
-    weights = np.zeros(len(known))
+    weights = np.zeros(len(known), np.float32)  # one type throughout, or every step would convert the matrix
     adam = Adam([weights, bias], rate)
     for _ in range(steps):
         p = sigmoid(has @ weights + bias)
@@ -74,7 +74,7 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
             grad[:n_pos] += prior * (p[:n_pos] - 1) / n_pos
         else:  # the risk on harmless texts fell below zero: step back out
             grad = -grad
-        adam.step([grad @ has + decay * weights, grad.sum(keepdims=True)])
+        adam.step([grad.astype(np.float32) @ has + decay * weights, grad.sum(keepdims=True)])
     return WordModel(known, weights, float(bias[0]))
 
 
