@@ -17,6 +17,16 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def stream_path(root: str, name: str) -> str:
+    """A table's path as a pattern that matches only that path.
+
+    File streams refuse the plain path of a single file but take a pattern,
+    whether it meets a file or a folder of part files.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of the service, read lazily so scans prune columns and push filters."""
     return spark.read.parquet(table_path(root, name))

@@ -8,6 +8,7 @@ import pytest
 
 from churnkit.operators.state import current_customers
 from churnkit.plans import streams
+from churnkit.sources.tables import load
 from churnkit.streaming import deliveries, ingest
 from tests.conftest import assert_same, duck, rows_of_spark
 
@@ -23,6 +24,29 @@ def test_matches_sql(spark, sf_root, job, sql):
     assert_same(job(spark, sf_root), duck(sf_root), sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_reads_tables_stored_as_folders(spark, small_root, tmp_path, job, sql):
+    for name in ("subscriber_records", "uploads", "send_log"):
+        load(spark, small_root, name).repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same(job(spark, str(tmp_path)), duck(small_root), sql)
+
+
+def test_record_waits_for_its_upload(spark, tmp_path):
+    # Made-up records: c2 lands before the row of its upload, and is replayed once that is there.
+    t0 = dt.datetime(2025, 1, 1)
+    row = lambda upload, customer: (upload, 1, "a@x", customer, 5, 90.0, "1", "One year", "No", 0.7, t0)
+    uploads = [(i, "a@x", t0) for i in (1, 2, 3, 4)]
+    src, folder, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    steps = [([row(1, "c1"), row(2, "c2")], 1), ([row(2, "c2"), row(3, "c3")], 3), ([row(4, "c4")], 4)]
+    for i, (rows, n_known) in enumerate(steps):
+        _records(spark, rows).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        known = spark.createDataFrame(uploads[:n_known], "upload_id long, account_email string, uploaded_at timestamp_ntz")
+        stream = ingest.record_stream(spark, os.path.join(src, "*"), schema=_records(spark, rows).schema)
+        ingest.start_ingest(spark, stream, known, folder, ckpt).awaitTermination()
+        state = {r.customer_id: r.n_versions for r in ingest.current_state(spark, folder).collect()}
+        assert state == {f"c{k}": 1 for k in range(1, n_known + 1)}
+
+
 def _records(spark, rows):
     schema = ("upload_id long, row_no long, account_email string, customerID string, tenure long, "
               "MonthlyCharges double, TotalCharges string, Contract string, Churn string, ChurnProba double, "
