@@ -25,6 +25,8 @@ from churnkit.llm.learning import sample_about
 PATH_SLOTS, WORD_SLOTS = 128, 32
 # Bounds of the training sample: pages read, and blocks learned from per page.
 MAX_PAGES, MAX_BLOCKS = 400, 60
+# Blocks labelled at once, unless a single page has more.
+MAX_TOGETHER = 1 << 14
 
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
@@ -192,11 +194,20 @@ class BlockLabeller:
             labels[:len(page), i] = [k for _, k in page]
         return self.net.fit(x, mask, labels, crf=False, epochs=epochs, batch=32)
 
+    def articles(self, pages: list[list[Block]]) -> list[list[Block]]:
+        """The article's blocks of each page; pages of similar length are labelled together."""
+        out: list[list[Block]] = [[] for _ in pages]
+        order = sorted((i for i, blocks in enumerate(pages) if blocks), key=lambda i: len(pages[i]))
+        while order:
+            size = max(1, min(64, MAX_TOGETHER // len(pages[order[-1]])))
+            some, order = order[-size:], order[:-size]
+            scores = self.net.scores(*self._batch([pages[i] for i in some]))
+            for k, i in enumerate(some):
+                out[i] = [b for b, s in zip(pages[i], scores[:, k]) if s[1] > s[0]]
+        return out
+
     def article(self, blocks: list[Block]) -> list[Block]:
-        if not blocks:
-            return []
-        scores = self.net.scores(*self._batch([blocks]))[:, 0]
-        return [b for b, s in zip(blocks, scores, strict=True) if s[1] > s[0]]
+        return self.articles([blocks])[0]
 
 
 def learn_layout(pages: DataFrame, html_col: str = "html", layouts: int = 3, seed: int = 0) -> BlockLabeller:
@@ -220,8 +231,8 @@ def main_text(pages: DataFrame, labeller: BlockLabeller, html: str = "html") ->
 
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for pages_ in batches:
-            yield pages_.map(lambda page: "\n\n".join(b.text for b in shared.value.article(blocks_of(page)))) \
-                .astype(object)
+            found = shared.value.articles([blocks_of(page) for page in pages_])
+            yield pd.Series(["\n\n".join(b.text for b in blocks) for blocks in found], dtype=object)
 
     return F.pandas_udf(extract, "string")(F.coalesce(html, F.lit("")))
 
