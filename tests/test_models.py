@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import treeshap
 from churnkit.operators.prepare import stratified_split
+from churnkit.operators.trees import margins, saved_trees, score_rows, tree_nodes
 from churnkit.plans import models
 
 
@@ -79,13 +80,15 @@ def test_treeshap_adds_up_to_mllib_margin(spark, tmp_path):
     data = df.select(array_to_vector(F.array("a", "b", "c")).alias("features"), "label", "weight")
     m = GBTClassifier(maxIter=10, maxDepth=3, seed=42, weightCol="weight").fit(data)
     m.write().overwrite().save(str(tmp_path / "m"))
-    trees, weights = treeshap.read_boosted_trees(spark, str(tmp_path / "m"))
-    base, leaves = treeshap.compile_trees(trees, weights)
+    saved = saved_trees(spark, str(tmp_path)).first()
+    trees = tree_nodes(saved.nodes)
+    base, leaves = treeshap.compile_trees(trees, saved.weights)
     rows = m.transform(data).select(vector_to_array("features").alias("x"),
                                     vector_to_array("rawPrediction")[1].alias("raw")).collect()
     x = np.array([r.x for r in rows])
     phi = treeshap.explain_matrix(x, base, leaves, 3)
     assert np.allclose(base + phi.sum(axis=1), 2 * np.array([r.raw for r in rows]), atol=1e-6)
+    assert np.allclose(margins(x, trees, saved.weights), [r.raw for r in rows], atol=1e-9)
 
 
 def test_split_counts_and_determinism(spark):
@@ -123,6 +126,23 @@ def test_training_rules(spark, small_root):
     assert bad == 0
 
 
+def test_scores_of_all_accounts_match_each_model(spark, small_root, tmp_path):
+    from churnkit.operators import model
+    scored = models.score_customers_job(spark, small_root, str(tmp_path / "scored"))
+    current = models.Context(spark, small_root).current(["ChurnProba"])
+    assert scored.count() == scored.select("account_email", "customer_id").distinct().count() == current.count()
+    assert scored.filter("churn_proba IS NULL OR churn_proba NOT BETWEEN 0 AND 1").isEmpty()
+    store = models.store_for(spark, small_root)
+    catalog = spark.read.parquet(store.path("boosted", "catalog"))
+    rows = spark.read.parquet(store.path("training"))
+    found = score_rows(rows, models._boosted_models(spark, store, catalog, "account_email"), "account_email")
+    account = catalog.filter("status = 'trained'").first()
+    want = model.score_group(model.load_model("boosted", account.model_path), list(account.features),
+                             rows.filter(F.col("account_email") == account.group)).select("customer_id", "score")
+    both = found.filter(F.col("account_email") == account.group).join(want, "customer_id").collect()
+    assert len(both) == account.n_labelled and all(abs(r.score - r.churn_proba) < 1e-9 for r in both)
+
+
 def test_resolution_matches_sql(spark, small_root):
     from tests.conftest import assert_same, duck
     assert_same(models.resolve_models(spark, small_root), duck(small_root), models.RESOLVE_MODELS_SQL)
