@@ -23,7 +23,7 @@ def test_five_row_upload(spark):
         full = full.withColumn(c, F.lit("x"))
     full = full.withColumn("SeniorCitizen", F.lit(0)).withColumn("tickets_reclamation", F.lit(0).cast("long")) \
         .withColumn("TotalCharges", F.col("TotalCharges").cast("string"))
-    q = profile.quality_report(full).first()
+    q = profile.quality_report(full.withColumn("missing_cells", profile.missing_cells(full))).first()
     assert q.churn_pct == 40.0 and q.n_rows == 5 and q.score == 70 and q.grade == "fair"
 
 
