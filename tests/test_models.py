@@ -131,6 +131,8 @@ def test_scores_of_all_accounts_match_each_model(spark, small_root, tmp_path):
     scored = models.score_customers_job(spark, small_root, str(tmp_path / "scored"))
     current = models.Context(spark, small_root).current(["ChurnProba"])
     assert scored.count() == scored.select("account_email", "customer_id").distinct().count() == current.count()
+    reasons = models.explain_trained_reasons(spark, small_root)
+    assert reasons.select("account_email", "customer_id").distinct().count() == reasons.count() == current.count()
     assert scored.filter("churn_proba IS NULL OR churn_proba NOT BETWEEN 0 AND 1").isEmpty()
     store = models.store_for(spark, small_root)
     catalog = spark.read.parquet(store.path("boosted", "catalog"))
