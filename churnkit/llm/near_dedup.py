@@ -141,7 +141,9 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, groups: int =
     ``prints`` has one column ``print`` without repeats.  A probe value shared
     by more than ``bucket`` fingerprints is split by the pigeonhole again, over
     the bits it does not fix yet, so no task compares an unbounded group and no
-    pair is lost.
+    pair is lost.  Of every pair that flipped bits bring together, one
+    fingerprint has the value unflipped, so values without such a fingerprint
+    are left out.
     """
     counts = prints.mapInPandas(_joint_counts, "i int, j int, n double").groupBy("i", "j").agg(F.sum("n").alias("n"))
     joint = np.zeros((64, 64))
@@ -158,13 +160,18 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, groups: int =
                        for mask, flips in probes for flip in flips])
     value = F.col("print").bitwiseAND(F.col("at.mask")).bitwiseXOR(F.col("at.flip"))
     meet = prints.select("print", F.explode(places).alias("at")).select("print", "at.mask", value.alias("value"))
+    own = F.bool_or(F.col("print").bitwiseAND(F.col("mask")) == F.col("value")).alias("own")
+    # With max_bits free bits or fewer a value can't be split, and few fingerprints can share it.
+    divisible = F.bit_count(F.bitwise_not("mask")) > max_bits
     pairs = None
     while True:
-        crowded = pinned(meet.groupBy("mask", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > bucket))
+        crowded = pinned(meet.groupBy("mask", "value").agg(F.count(F.lit(1)).alias("n"), own)
+                         .where((F.col("n") > bucket) & divisible))
         masks = [r.mask for r in crowded.select("mask").distinct().collect()]
         calm = meet.join(crowded, ["mask", "value"], "left_anti") if masks else meet
-        found = calm.groupBy("mask", "value").agg(F.collect_set("print").alias("members")) \
-            .where(F.size("members") > 1).select("members").mapInPandas(_near_pairs(max_bits), "a long, b long")
+        found = calm.groupBy("mask", "value").agg(F.collect_set("print").alias("members"), own) \
+            .where((F.size("members") > 1) & F.col("own")).select("members") \
+            .mapInPandas(_near_pairs(max_bits), "a long, b long")
         pairs = found if pairs is None else pairs.union(found)
         if not masks:
             return pairs.distinct()
@@ -173,9 +180,11 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, groups: int =
             rest = [b for b in range(64) if not mask >> b & 1]
             finer += [(mask, _mask(set(range(64)) - set(rest) | set(rest[k::max_bits + 1]))) for k in range(max_bits + 1)]
         steps = F.array(*[F.struct(F.lit(old).alias("old"), F.lit(new).alias("new")) for old, new in finer])
-        meet = pinned(meet.join(crowded.select("mask", "value"), ["mask", "value"]).select(
-            "print", F.explode(F.filter(steps, lambda s: s["old"] == F.col("mask"))).alias("step"))
-            .select("print", F.col("step.new").alias("mask"), F.col("print").bitwiseAND(F.col("step.new")).alias("value"))
+        # Bits fixed before keep their value, flipped or not; only the new ones come from the fingerprint.
+        added = F.col("print").bitwiseAND(F.col("step.new")).bitwiseAND(F.bitwise_not("step.old"))
+        meet = pinned(meet.join(crowded.where("own").select("mask", "value"), ["mask", "value"]).select(
+            "print", "value", F.explode(F.filter(steps, lambda s: s["old"] == F.col("mask"))).alias("step"))
+            .select("print", F.col("step.new").alias("mask"), F.col("value").bitwiseOR(added).alias("value"))
             .distinct())
 
 

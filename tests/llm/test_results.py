@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -76,6 +77,17 @@ def test_crowded_probe_values_lose_no_pair(spark):
     assert near_dedup.near_fingerprints(table, bucket=40).count() == want
 
 
+@pytest.mark.parametrize("thresholds", [[1, 0, -1], [-1, 1, 0], [2, -1, -1]])
+def test_crowded_flipped_values_lose_no_pair(spark, monkeypatch, thresholds):
+    monkeypatch.setattr(near_dedup, "allot_thresholds", lambda *_: thresholds)
+    rng = random.Random(6)
+    # All are a few flips away from one fingerprint, so every group of bits has crowded values.
+    prints = list({sum(1 << b for b in rng.sample(range(63), rng.randrange(5))) for _ in range(500)})
+    want = {(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 2}
+    table = spark.createDataFrame([(p,) for p in prints], "print long")
+    assert {(r.a, r.b) for r in near_dedup.near_fingerprints(table, bucket=100).collect()} == want
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in connected_components(edges).collect()}
