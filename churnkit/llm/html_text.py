@@ -8,7 +8,7 @@ the whole sequence in view which blocks belong to the article.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
 from zlib import crc32
@@ -38,12 +38,20 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags; ``path`` holds tags and the words of classes and ids."""
+    """A run of text between block-level tags; ``path`` holds tags and the words of classes and ids.
+
+    Each name stands once in the path outside the article's element and once from there on.
+    """
     path: tuple[str, ...]
     text: str
     linked: float
 
 
+def article_start(path: Sequence[str]) -> int:
+    """Where in a path the outermost element for the article begins; the path's length if there is none."""
+    return next((i for i, name in enumerate(path) if name in ("article", "main")), len(path))
+
+
 class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -55,7 +63,9 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            path = tuple(dict.fromkeys(name for _, names in self.open for name in names))
+            names = [name for _, names in self.open for name in names]
+            start = article_start(names)
+            path = (*dict.fromkeys(names[:start]), *dict.fromkeys(names[start:]))
             self.blocks.append(Block(path, text, min(1.0, self.linked / len(text))))
         self.parts, self.linked = [], 0
 
@@ -116,7 +126,7 @@ def features(block: Block) -> np.ndarray:
     words = block.text.split()
     shown = _slots({w.lower() for w in words}, WORD_SLOTS) / max(1.0, np.sqrt(len(words)))
     shape = [np.log1p(len(block.text)) / 6, block.linked, block.text[-1] in ".!?:;,", 1.0]
-    return np.concatenate([_slots(block.path, PATH_SLOTS), shown, np.array(shape, np.float32)])
+    return np.concatenate([_slots(set(block.path), PATH_SLOTS), shown, np.array(shape, np.float32)])
 
 
 # Where the text of an article and everything else usually stands, as tag paths with
@@ -129,22 +139,38 @@ OTHER_PLACES = ["nav", "nav ul li", "ul .menu li", "div .nav", "header", "div .h
                 "div .alert", "div .popup", "div .comments", "section .comments div .comment", "ol .comment .list li",
                 "div .related", "div .share", "div .social", "div .breadcrumb", "div .subscribe", "button", "head title"]
 OTHER_TAGS = {"nav", "header", "footer", "aside", "form", "head", "button", ".ad"}
+# Inside an article, the class words of other places tell as well, but it has headers and lists of its own.
+HEADERS, HEADLINES = {"header", ".header"}, {"h1", "h2", "h3", "h4", "h5", "h6"}
+OTHER_INSIDE = (OTHER_TAGS | {w for place in OTHER_PLACES for w in place.split() if w[0] == "."}) - HEADERS - {".list"}
 
 
 def is_article(block: Block) -> bool | None:
-    """What a page's own markup says of a block, if it says anything."""
-    if OTHER_TAGS & set(block.path):
+    """What a page's own markup says of a block, if it says anything.
+
+    A form around the article says nothing, since some sites put whole pages
+    into one.  Neither does an article's own header, except of headlines.
+    """
+    start = article_start(block.path)
+    outside, inside = set(block.path[:start]), set(block.path[start:])
+    if not inside:
+        return False if OTHER_TAGS & outside else None
+    if (OTHER_TAGS - {"form"}) & outside or OTHER_INSIDE & inside:
         return False
-    return True if {"article", "main"} & set(block.path) else None
+    return None if HEADERS & inside and not HEADLINES & inside else True
+
+
+def by_length(blocks: list[Block]) -> list[tuple[Block, bool]]:
+    """A guess for pages whose markup names no article: its text is in the longer blocks that are not links."""
+    mean = sum(len(b.text) for b in blocks) / max(1, len(blocks))
+    return [(b, len(b.text) >= mean and b.linked < 0.5) for b in blocks]
 
 
-def relaid(blocks: list[Block], rng: np.random.Generator) -> list[tuple[Block, bool]]:
+def relaid(known: list[tuple[Block, bool | None]], rng: np.random.Generator) -> list[tuple[Block, bool]]:
     """A page's blocks in another common layout, with other elements before, within and after the article.
 
     Comments and notices borrow the wording of the article, so that place and
     context have to tell them apart.
     """
-    known = [(b, is_article(b)) for b in blocks]
     article, rest = [b for b, k in known if k], [b for b, k in known if k is False]
     article = article[:MAX_BLOCKS]
     outer = ("html", "body", *(["div"] * int(rng.integers(0, 2))))
@@ -211,14 +237,23 @@ class BlockLabeller:
 
 
 def learn_layout(pages: DataFrame, html_col: str = "html", layouts: int = 3, seed: int = 0) -> BlockLabeller:
-    """Train on a bounded sample of pages whose markup names the article, each set in several layouts."""
+    """Train on a bounded sample of pages, each set in several layouts.
+
+    Pages whose markup names the article also serve as they are; of others
+    only the texts are used, since their own layout does not tell.
+    """
     rows = sample_about(pages.select(F.col(html_col).alias("html")).where("html IS NOT NULL"), MAX_PAGES, "html")
     rng, examples = np.random.default_rng(seed), []
     for html in sorted(r.html for r in rows.select("html").toLocalIterator()):
         blocks = blocks_of(html)
-        marked = [(b, k) for b, k in ((b, is_article(b)) for b in blocks[:2 * MAX_BLOCKS]) if k is not None]
+        known = [(b, is_article(b)) for b in blocks]
+        marked = [(b, k) for b, k in known[:2 * MAX_BLOCKS] if k is not None]
         if any(k for _, k in marked):
-            examples += [marked, *(relaid(blocks, rng) for _ in range(layouts))]
+            examples.append(marked)
+        elif not any(k for _, k in known):
+            known = by_length(blocks)
+        if any(k for _, k in known):
+            examples += [relaid(known, rng) for _ in range(layouts)]
     labeller = BlockLabeller()
     if examples:
         labeller.fit(examples)

@@ -181,6 +181,29 @@ def test_personal_data_patterns_and_tagger():
     assert tagger.spans([far]) == [[(3, s + 1100, e + 1100) for _, s, e in spans[0]]]
 
 
+def test_markup_inside_an_article():
+    page = ("<body class='comments-open'><form><article><header><h1>Head</h1><p>By me</p></header><p>Text</p>"
+            "<div class='sidebar'>Side</div><div class='cookie-notice'>Note</div><ul class='list'><li>Item</li></ul>"
+            "<div class='comments'><p>Reply</p></div></article><p>After</p></form><p>End</p>")
+    assert {b.text: html_text.is_article(b) for b in html_text.blocks_of(page)} == {
+        "Head": True, "By me": None, "Text": True, "Side": False, "Note": False, "Item": True, "Reply": False,
+        "After": False, "End": None}
+
+
+def test_article_of_pages_without_marks(spark):
+    words = "river house stone light morning quiet road field winter garden".split()
+    rng = random.Random(3)
+    text = lambda n: " ".join(rng.choices(words, k=n)).capitalize() + "."
+    page = lambda title, body: (
+        f"<div class='menu'><a>Home</a></div><div class='content'><h1>{title}</h1>" + "".join(f"<p>{p}</p>" for p in body)
+        + f"</div><div class='comments'><p>{text(12)}</p></div><div class='footer'>{text(4)}</div>")
+    pages = [page(text(4), [text(30) for _ in range(4)]) for _ in range(150)]
+    labeller = html_text.learn_layout(spark.createDataFrame([(p,) for p in pages], "html string"))
+    tests = [(text(4), [text(30) for _ in range(3)]) for _ in range(20)]
+    found = labeller.articles([html_text.blocks_of(page(*t)) for t in tests])
+    assert [[b.text for b in blocks] for blocks in found] == [[title, *body] for title, body in tests]
+
+
 def test_article_of_an_unknown_layout(spark):
     words = "river house stone light morning quiet road field winter garden".split()
     rng = random.Random(2)
