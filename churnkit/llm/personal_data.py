@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.bilstm import BiLSTM, viterbi
-from churnkit.llm.common import long_texts, table
+from churnkit.llm.common import long_texts, pinned, table
 from churnkit.llm.learning import sample_about
 
 KINDS = ("email", "ip", "card", "phone")
@@ -32,8 +32,8 @@ _MARK = re.compile(r"[0-9@]")
 
 # The tagger reads windows of this many characters, each half over the next.
 WINDOW, STRIDE = 128, 64
-# Bounds of the training sample: documents searched for spans, and windows learned from.
-MAX_DOCS, MAX_WINDOWS = 20_000, 1_500
+# Bounds of the training sample: documents searched for spans, and windows learned from, with spans and without.
+MAX_DOCS, MAX_WINDOWS, MAX_PLAIN = 20_000, 1_000, 500
 SPAN_TYPE = "array<struct<kind:int,start:int,end:int,pattern:boolean>>"
 
 
@@ -181,11 +181,18 @@ def looser(window: str, spans: list[tuple[int, int, int]]) -> tuple[str, list[tu
     return text, [s for s in [(kind, start, start + len(new)), *moved] if s[2] <= len(text)]
 
 
+def training_sample(texts: DataFrame, with_spans: int = MAX_WINDOWS, plain: int = MAX_PLAIN) -> DataFrame:
+    """Different windows of the column ``text``, chosen by hash: so many with spans at most, and so many without."""
+    rows = texts.mapInPandas(_training_windows, "window string, spans array<int>")
+    rows = pinned(rows.groupBy("window").agg(F.max("spans").alias("spans")))
+    some = lambda of, n: rows.where(of).orderBy(F.xxhash64("window"), "window").limit(n)
+    return some(F.size("spans") > 0, with_spans).union(some(F.size("spans") == 0, plain))
+
+
 def learn_personal_data(docs: DataFrame, text_col: str = "text") -> Tagger:
     """Train the tagger on spans that the patterns find in a bounded sample of documents."""
     texts = long_texts(docs).select(F.col(text_col).alias("text")).where("text IS NOT NULL")
-    rows = sample_about(texts, MAX_DOCS, "text").mapInPandas(_training_windows, "window string, spans array<int>")
-    rows = rows.orderBy(F.size("spans") == 0, F.xxhash64("window")).limit(MAX_WINDOWS).toPandas()
+    rows = training_sample(sample_about(texts, MAX_DOCS, "text")).toPandas()
     windows, spans = [], []
     for window, own in zip(rows["window"], rows["spans"], strict=True):
         own = sorted((tuple(map(int, own[i:i + 3])) for i in range(0, len(own), 3)), key=lambda s: s[1])

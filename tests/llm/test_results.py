@@ -181,6 +181,17 @@ def test_personal_data_patterns_and_tagger():
     assert tagger.spans([far]) == [[(3, s + 1100, e + 1100) for _, s, e in spans[0]]]
 
 
+def test_personal_data_sample_has_windows_of_both_kinds(spark):
+    # Made-up addresses; the first text is repeated.
+    texts = ["write to a@b.example"] * 30 + [f"write to a{i}@b.example" for i in range(30)]
+    texts += [f"room {i} is free" for i in range(30)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = personal_data.training_sample(table, 20, 10).collect()
+    assert sorted(bool(r.spans) for r in rows) == [False] * 10 + [True] * 20
+    assert len({r.window for r in rows}) == 30
+    assert personal_data.training_sample(table).count() == 61
+
+
 def test_markup_inside_an_article():
     page = ("<body class='comments-open'><form><article><header><h1>Head</h1><p>By me</p></header><p>Text</p>"
             "<div class='sidebar'>Side</div><div class='cookie-notice'>Note</div><ul class='list'><li>Item</li></ul>"
