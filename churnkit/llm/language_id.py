@@ -189,7 +189,11 @@ def language_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The documents in which a language can be told; those without any letters go."""
+    """The documents in which a language can be told; those without any letters go.
+
+    Only letters count, not the name found: without labels, or with ``und``
+    among them, texts in a language are called ``und`` as well.
+    """
     model = learn_languages(docs)
-    return docs.withColumn("found_", language_of(docs, model)).where(F.col("found_.lang") != UNKNOWN) \
+    return docs.withColumn("found_", language_of(docs, model)).where(F.col("found_.score") > 0) \
         .select(*docs.columns)

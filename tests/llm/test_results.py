@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from churnkit.llm import decontamination, html_text, merkle, near_dedup, personal_data, secret_scan, source_mixing
 from churnkit.llm.common import pinned, running_totals
 from churnkit.llm.components import connected_components
-from churnkit.llm.language_id import language_of, learn_languages
+from churnkit.llm.language_id import language_of, learn_languages, with_known_language
 from churnkit.llm.toxicity import fit_positive_unlabelled
 
 KEY = "AKIA" + "ABCD1234EFGH5678"  # made up for the test
@@ -153,6 +153,12 @@ def test_languages_and_mixed_texts(make_docs):
     assert {r.doc_id: r.f.lang for r in got} == {1: "es", 2: "el", 3: "und"}
 
 
+def test_language_stage_keeps_texts_without_labels(make_docs):
+    for lang in (None, "und"):
+        docs = make_docs([(1, "the house on the hill", lang, "a"), (2, "123 ...", lang, "a"), (3, None, lang, "a")])
+        assert [r.doc_id for r in with_known_language(docs).collect()] == [1]
+
+
 def test_positive_unlabelled_fit_finds_the_toxic_word():
     rng = np.random.default_rng(1)
     doc = lambda toxic: np.unique(np.append(rng.integers(10, 500, 40), [5] if toxic else [600])).astype(np.int32)
