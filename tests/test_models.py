@@ -5,13 +5,12 @@ from math import factorial
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from churnkit.operators import treeshap
+from churnkit.operators import learners, treeshap
+from churnkit.operators.evaluate import auc
 from churnkit.operators.prepare import stratified_split
-from churnkit.operators.trees import margins, saved_trees, score_rows, tree_nodes
+from churnkit.operators.trees import margins, score_rows, tree_nodes
 from churnkit.plans import models
 
 
@@ -43,7 +42,7 @@ def expectation(nodes, x, present, nid=0):
     return sum(nodes[c]["cover"] / n["cover"] * expectation(nodes, x, present, c) for c in (n["left"], n["right"]))
 
 
-def brute_force(trees, weights, x, n_features, scale=2.0):
+def brute_force(trees, x, n_features):
     phi = np.zeros(n_features)
     everyone = list(range(n_features))
     for j in everyone:
@@ -51,9 +50,8 @@ def brute_force(trees, weights, x, n_features, scale=2.0):
         for size in range(len(others) + 1):
             w = factorial(size) * factorial(n_features - size - 1) / factorial(n_features)
             for s in combinations(others, size):
-                for nodes, tw in zip(trees, weights):
-                    gain = expectation(nodes, x, set(s) | {j}) - expectation(nodes, x, set(s))
-                    phi[j] += scale * tw * w * gain
+                for nodes in trees:
+                    phi[j] += w * (expectation(nodes, x, set(s) | {j}) - expectation(nodes, x, set(s)))
     return phi
 
 
@@ -62,33 +60,57 @@ def test_treeshap_equals_brute_force(seed):
     rng = np.random.default_rng(seed)
     n_features = 4
     trees = [random_tree(rng, n_features, 4) for _ in range(3)]
-    weights = [1.0, 0.1, 0.1]
-    base, leaves = treeshap.compile_trees(trees, weights)
+    base, leaves = treeshap.compile_trees(trees)
     x = rng.uniform(-1, 1, size=(6, n_features))
     phi = treeshap.explain_matrix(x, base, leaves, n_features)
     for row, got in zip(x, phi):
-        want = brute_force(trees, weights, row, n_features)
+        want = brute_force(trees, row, n_features)
         assert np.allclose(got, want, atol=1e-9)
-        full = sum(2 * w * expectation(t, row, set(range(n_features))) for t, w in zip(trees, weights))
+        full = sum(expectation(t, row, set(range(n_features))) for t in trees)
         assert abs(base + got.sum() - full) < 1e-9
 
 
-def test_treeshap_adds_up_to_mllib_margin(spark, tmp_path):
-    df = spark.range(400).select(F.rand(1).alias("a"), F.rand(2).alias("b"), F.rand(3).alias("c"))
-    df = df.withColumn("label", (F.col("a") + F.col("b") * F.rand(4) > 0.8).cast("double"))
-    df = df.withColumn("weight", F.when(F.col("label") == 1, 2.0).otherwise(1.0))
-    data = df.select(array_to_vector(F.array("a", "b", "c")).alias("features"), "label", "weight")
-    m = GBTClassifier(maxIter=10, maxDepth=3, seed=42, weightCol="weight").fit(data)
-    m.write().overwrite().save(str(tmp_path / "m"))
-    saved = saved_trees(spark, str(tmp_path)).first()
-    trees = tree_nodes(saved.nodes)
-    base, leaves = treeshap.compile_trees(trees, saved.weights)
-    rows = m.transform(data).select(vector_to_array("features").alias("x"),
-                                    vector_to_array("rawPrediction")[1].alias("raw")).collect()
-    x = np.array([r.x for r in rows])
-    phi = treeshap.explain_matrix(x, base, leaves, 3)
-    assert np.allclose(base + phi.sum(axis=1), 2 * np.array([r.raw for r in rows]), atol=1e-6)
-    assert np.allclose(margins(x, trees, saved.weights), [r.raw for r in rows], atol=1e-9)
+@pytest.fixture(scope="module")
+def labelled(spark):
+    """Made-up customers of three accounts whose label follows two of three features."""
+    rng = np.random.default_rng(1)
+    rows = []
+    for i in range(2400):
+        u, v, w = rng.random(3).tolist()
+        flag = float(rng.random() > 0.6)
+        account = "large" if i % 3 else "middle" if i % 10 else "small"
+        rows.append((account, str(i), float(u + v * flag + rng.random() > 1.3), 1.0,
+                     {k: x for k, x in (("u", u), ("w", w), ("flag", flag)) if x}))
+    df = spark.createDataFrame(rows, "account_email string, customer_id string, label double, weight double, features map<string,double>")
+    names = df.select("account_email").distinct().withColumn("feature_names", F.array(F.lit("u"), F.lit("w"), F.lit("flag")))
+    return df, learners.designs(df, names, "account_email")
+
+
+@pytest.mark.parametrize("learner", [learners.Trees(n_trees=3, depth=3), learners.LOGISTIC], ids=["boosted", "logistic"])
+def test_accounts_in_several_blocks_get_the_same_model(labelled, learner):
+    fit = lambda size: learners.fit(*labelled, "account_email", learner, rows_per_block=size).orderBy("account_email").collect()
+    numbers = lambda v: np.hstack([numbers(x) for x in v]) if isinstance(v, (tuple, list)) else [v] if isinstance(v, float | int) else []
+    whole, parts = fit(100_000), fit(300)
+    assert len(whole) == len(parts) == 3
+    for a, b in zip(whole, parts, strict=True):
+        assert np.allclose(numbers(a), numbers(b), atol=1e-9)
+
+
+def test_every_kind_learns(labelled):
+    df, designs = labelled
+    for kind, learner in (("boosted", learners.BOOSTED), ("forest", learners.Trees(20, 8, 1.0, 0.0, True)), ("logistic", learners.LOGISTIC)):
+        from churnkit.operators.model import scores
+        scored = scores(df, learners.fit(df, designs, "account_email", learner), kind, "account_email")
+        assert scored.count() == df.count() and scored.where("score < 0 OR score > 1").isEmpty()
+        assert all(r.auc > 0.75 for r in auc(scored, ["account_email"]).collect())
+
+
+def test_tree_attributions_add_up_to_the_margin(labelled):
+    df, designs = labelled
+    model = learners.fit(df, designs, "account_email", learners.Trees(n_trees=10)).first()
+    base, leaves = treeshap.compile_trees(tree_nodes(model.nodes))
+    x = np.random.default_rng(2).random((50, 3))
+    assert np.allclose(base + treeshap.explain_matrix(x, base, leaves, 3).sum(axis=1), margins(x, model.nodes), atol=1e-9)
 
 
 def test_split_counts_and_determinism(spark):
@@ -127,22 +149,12 @@ def test_training_rules(spark, small_root):
 
 
 def test_scores_of_all_accounts_match_each_model(spark, small_root, tmp_path):
-    from churnkit.operators import model
     scored = models.score_customers_job(spark, small_root, str(tmp_path / "scored"))
     current = models.Context(spark, small_root).current(["ChurnProba"])
     assert scored.count() == scored.select("account_email", "customer_id").distinct().count() == current.count()
     reasons = models.explain_trained_reasons(spark, small_root)
     assert reasons.select("account_email", "customer_id").distinct().count() == reasons.count() == current.count()
     assert scored.filter("churn_proba IS NULL OR churn_proba NOT BETWEEN 0 AND 1").isEmpty()
-    store = models.store_for(spark, small_root)
-    catalog = spark.read.parquet(store.path("boosted", "catalog"))
-    rows = spark.read.parquet(store.path("training"))
-    found = score_rows(rows, models._boosted_models(spark, store, catalog, "account_email"), "account_email")
-    account = catalog.filter("status = 'trained'").first()
-    want = model.score_group(model.load_model("boosted", account.model_path), list(account.features),
-                             rows.filter(F.col("account_email") == account.group)).select("customer_id", "score")
-    both = found.filter(F.col("account_email") == account.group).join(want, "customer_id").collect()
-    assert len(both) == account.n_labelled and all(abs(r.score - r.churn_proba) < 1e-9 for r in both)
 
 
 def test_resolution_matches_sql(spark, small_root):
@@ -150,14 +162,40 @@ def test_resolution_matches_sql(spark, small_root):
     assert_same(models.resolve_models(spark, small_root), duck(small_root), models.RESOLVE_MODELS_SQL)
 
 
-def test_resolved_bundle_loads_and_scores_like_training(spark, small_root):
-    from churnkit.operators import model
-    acct = models.resolve_models(spark, small_root).filter("source = 'account'").first().account_email
-    source, m, feats, store = models.resolved_bundle(spark, small_root, acct)
-    assert source == "account" and feats
-    train = spark.read.parquet(store.path("training")).filter(F.col("account_email") == acct)
-    again = model.score_group(m, feats, train).select("customer_id", "score")
-    held = spark.read.parquet(store.path("boosted", "holdout")).filter(F.col("account_email") == acct) \
-        .select("customer_id", F.col("score").alias("kept"))
-    joined = again.join(held, "customer_id").collect()
-    assert joined and all(abs(r.score - r.kept) < 1e-12 for r in joined)
+def test_stored_model_scores_like_the_one_trained(spark, small_root):
+    account = models.resolve_models(spark, small_root).filter("source = 'account'").first().account_email
+    source, found, store = models.resolved_model(spark, small_root, account)
+    assert source == "account" and found.count() == 1
+    rows = store.table("training").filter((F.col("account_email") == account) & (F.col("split") == "test"))
+    again = score_rows(rows, found, "account_email")
+    both = again.join(store.table("boosted", "holdout"), ["account_email", "customer_id"]).collect()
+    assert len(both) == rows.count() and all(abs(r.score - r.churn_proba) < 1e-12 for r in both)
+
+
+def test_largest_account_is_predicted_well_enough(spark, sf_root):
+    largest = models.train_churn_model(spark, sf_root).orderBy(F.desc("n_labelled")).first()
+    assert largest.n_labelled >= 1000 and largest.auc >= 0.62
+
+
+def test_other_model_kinds_and_their_comparison(spark, small_root):
+    trained = models.train_churn_model(spark, small_root).where("status = 'trained'").count()
+    for job in (models.train_logistic, models.train_random_forest):
+        rows = job(spark, small_root).collect()
+        assert len(rows) == trained and all(0 <= r.auc <= 1 and 0 <= r.accuracy <= 1 and r.n_test > 0 for r in rows)
+    reports = models.compare_models(spark, small_root)
+    # Two classes and two averages of three kinds, all on the same holdout rows.
+    assert reports.count() == trained * 3 * 4
+    support = reports.where("class = '1'").groupBy("account_email").agg(F.count_distinct("support").alias("n"))
+    assert support.where("n <> 1").isEmpty()
+
+
+def test_cleaned_customers(spark, small_root, tmp_path):
+    rows = models.clean_customers(spark, small_root, str(tmp_path / "audit"))
+    current = models.Context(spark, small_root).current(["tenure"])
+    assert rows.count() == current.count()
+    # Known tenures stay; every row has all numeric inputs, filled where the file had none.
+    both = rows.join(current, ["account_email", "customer_id"]).withColumn("found", F.col("features")["tenure"])
+    assert both.where("found IS NULL OR (tenure IS NOT NULL AND found <> tenure)").isEmpty()
+    audit = spark.read.parquet(str(tmp_path / "audit"))
+    assert audit.agg(F.sum("n_rows")).first()[0] == current.count()
+    assert audit.agg(F.sum("n_unlabelled")).first()[0] == rows.where("Churn IS NULL").count()
