@@ -68,6 +68,34 @@ def triage(scored: DataFrame, population: DataFrame | None = None, approx: bool
         F.col("_t.reason_code").alias("reason_code"), F.col("_t.action_code").alias("action_code"))
 
 
+def encode_contracts(current: DataFrame, account_rows: int | None = None) -> DataFrame:
+    """Replace ``Contract`` by 0/1 indicators (the map ``contract_is``), as a processed table holds it.
+
+    Texts are trimmed and lower-cased; gaps take the account's most frequent
+    one.  The first value in code-point order gets no indicator, so an account
+    without any contract has none.
+    """
+    text = F.lower(F.trim("Contract"))
+    rows = current.withColumn("_c", F.when(text != "", text))
+    fits = rows.groupBy("account_email").agg(F.mode("_c", True).alias("_mode"), F.array_sort(F.collect_set("_c")).alias("_levels"))
+    filled = F.coalesce("_c", "_mode")
+    indicators = F.map_from_entries(F.transform(F.slice("_levels", 2, F.greatest(F.size("_levels"), F.lit(1))),
+                                                lambda v: F.struct(v, (filled == v).cast("int"))))
+    return attach(rows, fits, "account_email", "left", side_rows=account_rows) \
+        .withColumn("contract_is", indicators).drop("Contract", "_c", "_mode", "_levels")
+
+
+def triage_encoded(scored: DataFrame, account_rows: int | None = None) -> DataFrame:
+    """``triage`` for rows that only have contract indicators.
+
+    A contract is monthly if the account tells one-year and two-year contracts
+    apart and the row has neither.
+    """
+    year, years = (F.try_element_at("contract_is", F.lit(c)) for c in ("one year", "two year"))
+    monthly = F.when((year == 0) & (years == 0), "monthly")
+    return triage(scored.withColumn("Contract", monthly), account_rows=account_rows)
+
+
 def recommendations(p: Column, tenure: Column, charges: Column,
                     high: float = 0.6, medium: float = 0.35) -> Column:
     """Three action codes by tier; absent tenure is 24 and absent charges 65."""

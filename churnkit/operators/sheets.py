@@ -33,12 +33,15 @@ MAX_LEVELS = 20
 
 
 def typed_cells(cells: DataFrame) -> DataFrame:
-    """Distinct cells with trimmed names, missing markers as null and parsed numbers."""
+    """Distinct cells with trimmed names, missing markers as null and parsed numbers.
+
+    ``exact_text`` keeps the blanks round a text that ``value_text`` trims.
+    """
     d = cells.dropDuplicates(["sheet_id", "row_no", "column_name"])
     missing = is_missing_cell(F.col("cell"))
     return d.select(
         "sheet_id", "account_email", "row_no", "col_no", F.trim("column_name").alias("column_name"),
-        F.when(~missing, F.trim("cell")).alias("value_text"),
+        F.when(~missing, F.col("cell")).alias("exact_text"), F.when(~missing, F.trim("cell")).alias("value_text"),
         F.when(~missing & is_decimal_text(F.col("cell")), parse_decimal(F.col("cell"))).alias("value_num"))
 
 
@@ -123,4 +126,4 @@ def identity_columns(stats: DataFrame, targets: DataFrame, roles: DataFrame) ->
 def approx_cardinality(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Sketch-based distinct count of non-missing values per sheet and column."""
     return typed.groupBy("sheet_id", "column_name").agg(
-        F.approx_count_distinct("value_text", rsd).alias("approx_distinct"))
+        F.approx_count_distinct("exact_text", rsd).alias("approx_distinct"))

@@ -52,6 +52,36 @@ SELECT account_email, customer_id, ChurnProba AS churn_proba, reason_code, actio
 """
 
 
+def triage_encoded_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Triage of scored customers from a table that keeps the contract as indicators only."""
+    ctx = Context(spark, root)
+    current = ctx.current(["tenure", "MonthlyCharges", "Contract", "ChurnProba"], reuse=True)
+    encoded = risk.encode_contracts(current, ctx.account_rows).where("ChurnProba IS NOT NULL")
+    return risk.triage_encoded(materialize(encoded), ctx.account_rows).select(
+        "account_email", "customer_id", F.col("ChurnProba").alias("churn_proba"), "reason_code", "action_code")
+
+
+# DuckDB: the same with the contract rules spelt out on the filled texts.
+TRIAGE_ENCODED_CUSTOMERS_SQL = CURRENT_ROWS_SQL + """,
+texts AS (SELECT *, nullif(lower(trim(Contract)), '') AS c FROM cur),
+counts AS (SELECT account_email, c, count(*) AS n FROM texts WHERE c IS NOT NULL GROUP BY ALL),
+fits AS (SELECT account_email, arg_min(c, (-n, c)) AS fill,
+    bool_or(c = 'one year') AND bool_or(c = 'two year') AND min(c) < 'one year' AS tells FROM counts GROUP BY 1),
+q AS (SELECT account_email, quantile_cont(MonthlyCharges, 0.75) AS q75 FROM scored GROUP BY 1),
+tests AS (
+  SELECT t.account_email, t.customer_id, t.ChurnProba AS churn_proba, coalesce(t.tenure <= 6, false) AS new,
+    coalesce(t.MonthlyCharges > q.q75, false) AS pressure,
+    coalesce(f.tells AND coalesce(t.c, f.fill) NOT IN ('one year', 'two year'), false) AS monthly
+  FROM texts t LEFT JOIN fits f USING (account_email) LEFT JOIN q USING (account_email) WHERE t.ChurnProba IS NOT NULL)
+SELECT account_email, customer_id, churn_proba,
+  CASE WHEN new AND pressure THEN 'new_price_pressure' WHEN monthly THEN 'no_commitment' WHEN pressure THEN 'price_pressure'
+       WHEN new THEN 'new_customer' ELSE 'general_dissatisfaction' END AS reason_code,
+  CASE WHEN new AND pressure THEN 'welcome_offer' WHEN monthly THEN 'long_term_offer' WHEN pressure THEN 'cost_audit'
+       WHEN new THEN 'onboarding' ELSE 'survey_and_call' END AS action_code
+FROM tests
+"""
+
+
 def approx_charge_quartile(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Per account, a sketch-based 75th percentile of charges, for very large accounts."""
     s = Context(spark, root).scored(["MonthlyCharges", "ChurnProba"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = [
     "sectors", "reward_catalog", "message_templates", "accounts",
     "report_recipients", "custom_rewards", "uploads", "subscriber_records",
-    "upload_cells", "send_log",
+    "upload_cells", "sheet_uploads", "send_log",
 ]
 
 

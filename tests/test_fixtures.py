@@ -1,44 +1,70 @@
-"""A small upload and a small scored report, made up to sit on the rules' boundaries."""
+"""Each rule of triage, quality, tiers and labels with made-up rows just below, on and just above its thresholds."""
 
+import csv
+
+import pytest
 from pyspark.sql import functions as F
 
-from churnkit.functions.columns import churn_label
+from churnkit.functions.columns import CUSTOMER_COLUMNS, churn_label
 from churnkit.operators import profile, report, risk
+from churnkit.plans import customers
+
+
+def customers_of(spark, columns, rows):
+    df = spark.createDataFrame([(f"c{i}", *row) for i, row in enumerate(rows)], f"customer_id string, {columns}")
+    return df.withColumn("account_email", F.lit("a"))
+
+
+def test_triage_rules_in_order(spark):
+    # Charges 1 to 9 for the population: the 75th percentile is 7.
+    population = customers_of(spark, "MonthlyCharges double", [(float(i),) for i in range(1, 10)])
+    rows = [(6, 7.1, "month to month"), (7, 7.1, "month to month"), (6, 7.0, "month to month"),
+            (7, 7.1, "two year"), (6, 7.0, "two year"), (7, 7.0, "two year"), (None, None, None)]
+    scored = customers_of(spark, "tenure long, MonthlyCharges double, Contract string", rows)
+    found = risk.triage(scored, population).orderBy("customer_id").collect()
+    assert [r.reason_code for r in found] == [
+        "new_price_pressure", "no_commitment", "no_commitment", "price_pressure", "new_customer",
+        "general_dissatisfaction", "general_dissatisfaction"]
+
+
+@pytest.mark.parametrize("churned,rows,score", [(0, 500, 80), (25, 500, 100), (24, 500, 80), (250, 500, 100), (251, 500, 80),
+                                                (50, 499, 90), (50, 200, 90), (50, 199, 70)])
+def test_quality_score_thresholds(spark, churned, rows, score):
+    df = spark.range(rows).withColumn("Churn", F.when(F.col("id") < churned, "yes").otherwise("no"))
+    df = df.withColumns({c: F.lit("1") for c in CUSTOMER_COLUMNS if c != "Churn"}).withColumns(
+        {"account_email": F.lit("a"), "missing_cells": F.lit(0)})
+    assert profile.quality_report(df).first().score == score
+
+
+def test_tiers_and_champions(spark):
+    rows = [(0.6, 12, "no"), (0.601, 12, "no"), (0.35, 12, "yes"), (0.351, 12, None), (0.2, 12, "no"), (0.199, 12, "no"), (0.199, 11, "no")]
+    df = customers_of(spark, "ChurnProba double, tenure long, Churn string", rows)
+    found = report.tier_report(df, "account_email").first()
+    assert (found.total, found.n_high, found.n_medium, found.n_low) == (7, 1, 2, 4)
+    assert [r.customer_id for r in risk.champions(df).collect()] == ["c5"]
+
+
+def test_labels_ignore_case_but_not_blanks(spark):
+    texts = ["TRUE", " true", "Non", "non ", "ACTIVE", "churned", "2", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "c string").select(churn_label("c").alias("y")).collect()
+    assert [r.y for r in rows] == [1, None, 0, None, 0, 1, None, None, None]
+
+
+def test_contract_indicators(spark):
+    # Made-up accounts: one that tells yearly contracts apart, one whose first value is 'one year', one without any.
+    rows = [("a", " Month-to-month"), ("a", "ONE YEAR"), ("a", "two year "), ("a", None), ("a", "month-to-month"),
+            ("b", "one year"), ("b", "two year"), ("b", "weekly"), ("c", ""), ("c", None)]
+    df = spark.createDataFrame([(a, str(i), 20, 1.0, c) for i, (a, c) in enumerate(rows)],
+                               "account_email string, customer_id string, tenure long, MonthlyCharges double, Contract string")
+    encoded = risk.encode_contracts(df)
+    assert "Contract" not in encoded.columns
+    found = {int(r.customer_id) for r in risk.triage_encoded(encoded).where("reason_code = 'no_commitment'").collect()}
+    assert found == {0, 3, 4}
 
 
-def test_five_row_upload(spark):
-    rows = [(13, 61.5, 800, "Month-to-month", "No"), (6, 97.0, 582, "Month-to-month", "Yes"),
-            (60, 40.0, 2400, "Two year", "No"), (8, 91.0, 728, "Month-to-month", "Yes"),
-            (30, 52.0, 1560, "One year", "No")]
-    df = spark.createDataFrame(rows, "tenure long, MonthlyCharges double, TotalCharges long, Contract string, Churn string")
-    df = df.withColumn("account_email", F.lit("a")).withColumn("customer_id", F.monotonically_increasing_id().cast("string")) \
-        .withColumn("ChurnProba", F.lit(0.7))
-    t = risk.triage(df).orderBy("tenure").collect()
-    by_tenure = {r.tenure: r.reason_code for r in t}
-    assert by_tenure == {6: "new_price_pressure", 8: "no_commitment", 13: "no_commitment",
-                         30: "general_dissatisfaction", 60: "general_dissatisfaction"}
-    full = df
-    for c in ["customerID", "nom", "email", "telephone", "gender", "Partner", "Dependents", "PhoneService",
-              "InternetService", "OnlineSecurity", "TechSupport", "PaperlessBilling", "PaymentMethod", "notes"]:
-        full = full.withColumn(c, F.lit("x"))
-    full = full.withColumn("SeniorCitizen", F.lit(0)).withColumn("tickets_reclamation", F.lit(0).cast("long")) \
-        .withColumn("TotalCharges", F.col("TotalCharges").cast("string"))
-    q = profile.quality_report(full.withColumn("missing_cells", profile.missing_cells(full))).first()
-    assert q.churn_pct == 40.0 and q.n_rows == 5 and q.score == 70 and q.grade == "fair"
-
-
-def test_three_row_report(spark):
-    rows = [(15, 60.0, 900, "0", 0.3), (20, 95.0, 1900, "1", 0.61), (9, 42.0, 378, "0", 0.35)]
-    df = spark.createDataFrame(rows, "tenure long, MonthlyCharges double, TotalCharges long, Churn string, ChurnProba double") \
-        .withColumn("account_email", F.lit("a")).withColumn("customer_id", F.col("tenure").cast("string"))
-    r = report.tier_report(df, "account_email").first()
-    assert (r.total, r.n_high, r.n_medium, r.n_low, r.churn_pct) == (3, 1, 0, 2, 33.3)
-    top = risk.top_per_account(df, [F.col("ChurnProba").desc(), F.col("customer_id")], 10).orderBy("rank").collect()
-    assert [x.tenure for x in top] == [20, 9, 15]
-    assert risk.champions(df).count() == 0
-
-
-def test_label_mapping_is_case_blind_but_space_sensitive(spark):
-    df = spark.createDataFrame([("YES",), ("Yes ",), ("oui",), ("Actif",), ("unknown",), (None,), ("1",)], "c string")
-    got = [r.y for r in df.select(churn_label(F.col("c")).alias("y")).collect()]
-    assert got == [1, None, 1, 0, None, None, 1]
+def test_exported_file_holds_the_customer_columns_only(spark, small_root, tmp_path):
+    customers.export_customer_dataset(spark, small_root, str(tmp_path / "out"))
+    for folder in (tmp_path / "out").glob("account=*"):
+        (file,) = folder.glob("*.csv")
+        with open(file, encoding="utf-8") as f:
+            assert next(csv.reader(f)) == [c for c in CUSTOMER_COLUMNS if c != "ChurnProba"]

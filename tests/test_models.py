@@ -199,3 +199,46 @@ def test_cleaned_customers(spark, small_root, tmp_path):
     audit = spark.read.parquet(str(tmp_path / "audit"))
     assert audit.agg(F.sum("n_rows")).first()[0] == current.count()
     assert audit.agg(F.sum("n_unlabelled")).first()[0] == rows.where("Churn IS NULL").count()
+
+
+def test_drivers_agree_with_attributions(spark, small_root, tmp_path):
+    found = models.explain_models_job(spark, small_root, str(tmp_path / "top")).collect()
+    shap = models.shap_values(spark, small_root).collect()
+    account = shap[0].account_email
+    values = {}
+    mine = [r for r in shap if r.account_email == account]
+    for r in mine:
+        for a in r.attributions:
+            values.setdefault(a.feature, []).append(a.attribution)
+    mean = {f: sum(v) / len(mine) for f, v in values.items()}
+    size = {f: sum(map(abs, v)) / len(mine) for f, v in values.items()}
+    for view, of, sign, most in (("importance", size, -1, 15), ("raises", mean, -1, 8), ("lowers", mean, 1, 8)):
+        got = sorted((r.rank, r.feature, r.value, r.headline) for r in found if r.account_email == account and r.view == view)
+        want = sorted(of, key=lambda f: (sign * round(of[f], 12), f))[:most]
+        assert [g[1] for g in got] == want and all(abs(g[2] - of[g[1]]) < 1e-9 for g in got)
+        assert [g[3] for g in got] == [view != "importance" and i < 3 for i in range(len(got))]
+    top = spark.read.parquet(str(tmp_path / "top"))
+    assert top.count() == len(shap) and top.where("size(contributions) <> 12").isEmpty()
+
+
+def test_simulated_changes_agree_with_scoring_anew(spark, small_root, tmp_path):
+    changes = [(0, 0, "keep"), (-10, 0, "Two year"), (20, -20, "keep")]
+    found = models.simulate_changes_job(spark, small_root, changes, str(tmp_path / "changes"))
+    current = models.Context(spark, small_root).current(["tenure"])
+    assert found.groupBy("new_contract", "charge_pct").agg(F.sum("n").alias("n")).where(f"n <> {current.count()}").isEmpty()
+    assert found.groupBy("account_email").agg(F.count_distinct("risk_before").alias("n")).where("n > 1").isEmpty()
+    # Change the cleaned features of one account by hand and score them again.
+    (rows, own, by, n), _ = models.beside_own_models(models.Context(spark, small_root),
+                                                     models.Context(spark, small_root).current(models.cl.INPUT_COLUMNS, reuse=True))
+    charges, tenure = F.col("features")["MonthlyCharges"] * 1.2, F.greatest(F.least(F.col("features")["tenure"] * 0.8, F.lit(100.0)), F.lit(1.0))
+    new = F.create_map(F.lit("MonthlyCharges"), charges, F.lit("tenure"), tenure, F.lit("TotalCharges"), charges * tenure)
+    changed = rows.withColumn("features", F.map_concat(F.map_filter("features", lambda k, v: ~k.isin("MonthlyCharges", "tenure", "TotalCharges")), new))
+    want = score_rows(changed, own, by, n)
+    both = spark.read.parquet(str(tmp_path / "changes")).where("charge_pct = 20").join(want, ["account_email", "customer_id"])
+    assert both.count() > 0 and both.where("abs(risk_after - churn_proba) > 1e-9").isEmpty()
+
+
+def test_auc_by_model_source(spark, small_root):
+    found = models.score_customers_job_metrics(spark, small_root)
+    assert found.agg(F.sum("n_scored")).first()[0] == models.Context(spark, small_root).current(["tenure"]).count()
+    assert found.where("n_labelled > n_scored OR auc NOT BETWEEN 0 AND 100").isEmpty()
