@@ -85,20 +85,26 @@ class BiLSTM:
                 d_state, d_cell = d_z @ w_state.T, d_inner * f
             flat = d_drive.reshape(-1, 4 * h)
             if self.one_hot:
-                np.add.at(grads[3 * direction], x.ravel(), flat)
+                grads[3 * direction] = np.eye(len(self.params[3 * direction]), dtype=np.float32)[x.ravel()].T @ flat
             else:
                 grads[3 * direction] = x.reshape(-1, x.shape[2]).T @ flat
             grads[3 * direction + 2] = flat.sum(axis=0)
         return loss, grads
 
     def fit(self, x: np.ndarray, mask: np.ndarray, labels: np.ndarray, crf: bool, epochs: int,
-            batch: int = 64, rate: float = 0.01, seed: int = 0) -> float:
-        """Train on sequences (time, batch); returns the last epoch's mean loss."""
+            batch: int = 64, rate: float = 0.01, seed: int = 0, by_length: bool = False) -> float:
+        """Train on sequences (time, batch); returns the last epoch's mean loss.
+
+        ``by_length`` puts sequences of like length into one batch, so that short ones take less time.
+        """
         rng, adam, loss = np.random.default_rng(seed), Adam(self.params, rate), 0.0
         for epoch in range(epochs):
             adam.rate = rate * (1 - epoch / epochs)
             order, losses = rng.permutation(x.shape[1]), []
-            for i in range(0, len(order), batch):
+            if by_length:
+                order = order[np.argsort(mask[:, order].sum(axis=0), kind="stable")]
+            starts = np.arange(0, len(order), batch)
+            for i in rng.permutation(starts) if by_length else starts:
                 own = order[i:i + batch]
                 steps = max(1, int(mask[:, own].sum(axis=0).max()))
                 loss, grads = self.gradients(x[:steps, own], mask[:steps, own], labels[:steps, own], crf)

@@ -2,15 +2,16 @@
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers in their
 regular forms.  A character-level bidirectional LSTM with CRF transitions,
-trained on those spans and on looser spellings of them, adds others such as a
-phone number without its country code.
+trained on those spans and on made-up ones in looser spellings, adds others
+such as a phone number without its country code.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -28,12 +29,16 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+\x20?@\x20?[A-Za-z0-9-]+(?:\x20?\.\x20?[A-Za-z0-9-]+)+")
 _MARK = re.compile(r"[0-9@]")
+_SYMBOLS = bytes(1 if chr(i).isalpha() else 2 if chr(i).isspace() else 4 if chr(i).isdigit() else i % 127 for i in range(256))
 
 # The tagger reads windows of this many characters, each half over the next.
 WINDOW, STRIDE = 128, 64
 # Bounds of the training sample: documents searched for spans, and windows learned from, with spans and without.
 MAX_DOCS, MAX_WINDOWS, MAX_PLAIN = 20_000, 1_000, 500
+# Short windows with made-up spans or decoys that the tagger learns from besides, and the characters round each.
+EXAMPLES, CONTEXT = 4_000, 12
 SPAN_TYPE = "array<struct<kind:int,start:int,end:int,pattern:boolean>>"
 
 
@@ -71,6 +76,12 @@ def is_valid(kind: int, span: str) -> bool:
     return 16 <= n <= 19 and passes_luhn(digits) if kind == 2 else 8 <= n <= 15
 
 
+def checked(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans that pass the checks of their kind, or else of another one, which they then get."""
+    kinds = [next((k for k in (kind, *range(len(KINDS))) if is_valid(k, text[start:end])), -1) for kind, start, end in spans]
+    return [(k, start, end) for k, (_, start, end) in zip(kinds, spans, strict=True) if k >= 0]
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of all regular forms, by kind, then start."""
     spans = [(0, *s) for s in _emails(text)]
@@ -80,8 +91,10 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _symbols(text: str) -> list[int]:
-    """ASCII characters as they are; other letters, white space and signs as one symbol each."""
-    return [ord(c) if c < "\x7f" else 1 if c.isalpha() else 2 if c.isspace() else 3 for c in text]
+    """ASCII signs as they are; letters, digits, white space and other signs as one symbol each."""
+    if text.isascii():
+        return list(text.encode().translate(_SYMBOLS))
+    return [_SYMBOLS[ord(c)] if c < "\x7f" else 1 if c.isalpha() else 2 if c.isspace() else 3 for c in text]
 
 
 def _window_starts(text: str) -> list[int]:
@@ -104,11 +117,48 @@ def _batch(windows: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _apart(spans: list[tuple[float, int, int, int]]) -> list[tuple[int, int, int]]:
     """The spans of greatest total score that do not overlap, over the whole text."""
     spans = sorted(set(spans), key=lambda s: s[3])
-    ends, best = [s[3] for s in spans], [(0.0, [])]
-    for i, (score, kind, start, end) in enumerate(spans):
-        before = best[bisect_right(ends, start, 0, i)]
-        best.append(max(best[-1], (before[0] + score, [*before[1], (kind, start, end)]), key=lambda b: b[0]))
-    return best[-1][1]
+    ends, best, before = [s[3] for s in spans], [0.0], []
+    for i, (score, _, start, _) in enumerate(spans):
+        before.append(bisect_right(ends, start, 0, i))
+        best.append(max(best[-1], best[before[i]] + score))
+    chosen, i = [], len(spans)
+    while i:
+        if best[i] > best[i - 1]:
+            chosen.append(spans[i - 1][1:])
+            i = before[i - 1]
+        else:
+            i -= 1
+    return chosen[::-1]
+
+
+def _clear_of(spans: list[tuple[int, int, int]], taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans that touch none of those taken."""
+    taken = sorted((start, end) for _, start, end in taken)
+    starts, reach = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
+    held = lambda start, end: (i := bisect_left(starts, end)) and reach[i - 1] > start
+    return [s for s in spans if not held(s[1], s[2])]
+
+
+def whole(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span with the numbers and words it cuts made whole, and without signs or blanks at its ends.
+
+    Letters look alike to the tagger, so where an address begins and ends
+    follows from its at sign and dots.
+    """
+    at = text.find("@", start, end)
+    if at >= 0:
+        first = max(0, at - WINDOW)
+        near = next((m for m in _ADDRESS.finditer(text, first, at + WINDOW) if m.start() < at < m.end()), None)
+        return near.span() if near else (start, end)
+    while start < end and not (text[start].isalnum() or text[start] in "(+"):
+        start += 1
+    while end > start and not text[end - 1].isalnum():
+        end -= 1
+    while start and start < end and text[start - 1].isalnum() and text[start].isalnum():
+        start -= 1
+    while end < len(text) and end > start and text[end].isalnum():
+        end += 1
+    return start, end
 
 
 class Tagger:
@@ -117,14 +167,14 @@ class Tagger:
     def __init__(self, n_hidden: int = 24):
         self.net = BiLSTM(128, n_hidden, 1 + 2 * len(KINDS), one_hot=True)
 
-    def fit(self, windows: list[str], spans: list[list[tuple[int, int, int]]], epochs: int = 8) -> float:
+    def fit(self, windows: list[str], spans: list[list[tuple[int, int, int]]], epochs: int = 20) -> float:
         x, mask = _batch(windows)
         labels = np.zeros(x.shape, np.int64)
         for i, own in enumerate(spans):
             for kind, start, end in own:
                 labels[start:end, i] = 2 + 2 * kind
                 labels[start, i] = 1 + 2 * kind
-        return self.net.fit(x, mask, labels, crf=True, epochs=epochs)
+        return self.net.fit(x, mask, labels, crf=True, epochs=epochs, batch=48, by_length=True)
 
     def spans(self, texts: list[str]) -> list[list[tuple[int, int, int]]]:
         """Spans of each text, from overlapping windows put together over the whole text."""
@@ -150,8 +200,11 @@ class Tagger:
                     if (start == 0 and offset) or (t == WINDOW and offset + t < len(texts[i])):
                         continue
                     steps = np.arange(start, t)
-                    surplus = float((scores[steps, column, own[start:t]] - scores[steps, column, 0]).sum())
-                    found[i].append((surplus, int(kind), offset + start, offset + t))
+                    # How much likelier the span is than no span there, with the steps into and out of it.
+                    path, moves = np.pad(own[start:t], 1), self.net.transitions
+                    surplus = float((scores[steps, column, own[start:t]] - scores[steps, column, 0]).sum()
+                                    + (moves[path[:-1], path[1:]] - moves[0, 0]).sum())
+                    found[i].append((surplus, int(kind), *whole(texts[i], offset + start, offset + t)))
         return [_apart(own) for own in found]
 
 
@@ -170,15 +223,54 @@ def _training_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                             "spans": pd.Series([[v for span in r[1] for v in span] for r in rows], dtype=object)})
 
 
-def looser(window: str, spans: list[tuple[int, int, int]]) -> tuple[str, list[tuple[int, int, int]]]:
-    """The window with its first span spelled more loosely, as people also write it."""
-    kind, start, end = spans[0]
-    old = window[start:end]
-    new = old.replace("@", " @ ") if kind == 0 else re.sub(r"^\+[0-9]+[\x20.-]*", "", old) if kind == 3 else old
-    shift = len(new) - len(old)
-    moved = [(k, s + shift, e + shift) if s >= end else (k, s, e) for k, s, e in spans[1:]]
+# How people part the digits of phone and card numbers, and the signs they put between them.
+PHONE_GROUPS = ((3, 3, 4), (3, 4), (2, 2, 2, 2, 2), (4, 3, 3), (4, 6), (3, 2, 2, 2), (5, 5), (4, 4), (3, 3, 3), (2, 4, 4))
+PHONE_SIGNS = ("-", " ", ".", "/", " - ", "")
+CARD_SIGNS = (".", "/", "  ", " - ", "_", "-", " ")
+
+
+def _digit_groups(rng: np.random.Generator, sizes: tuple[int, ...]) -> list[str]:
+    return ["".join(map(str, rng.integers(0, 10, n))) for n in sizes]
+
+
+def loose_spelling(kind: int, rng: np.random.Generator) -> str:
+    """A made-up span of a kind, spelled in a way that the patterns may miss."""
+    pick = lambda options: options[rng.integers(len(options))]
+    if kind == 0:
+        word = lambda: "".join(pick("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.integers(2, 10)))
+        name, dot = pick(["", word() + "."]) + word() + pick(["", str(rng.integers(100))]), pick([".", ".", " . "])
+        return f"{name}{pick([' @ ', '@ ', ' @', '@'])}{word()}{dot}{pick(['com', 'org', 'net', 'example', word()[:3]])}"
+    if kind == 1:
+        return pick([" . ", ". ", ",", " .", "-"]).join(str(v) for v in rng.integers(0, 256, 4))
+    if kind == 2:
+        digits = "".join(_digit_groups(rng, (15,)))
+        digits += next(str(d) for d in range(10) if passes_luhn(digits + str(d)))
+        return pick(CARD_SIGNS).join(digits[i:i + 4] for i in range(0, 16, 4))
+    groups = _digit_groups(rng, pick(PHONE_GROUPS[:1] + tuple(g for g in PHONE_GROUPS if sum(g) >= 8)))
+    if rng.random() < 0.3:
+        groups[0] = f"({groups[0]})"
+        return groups[0] + pick([" ", "", "-"]) + pick(PHONE_SIGNS).join(groups[1:])
+    return pick(PHONE_SIGNS).join(groups)
+
+
+def decoy(rng: np.random.Generator) -> str:
+    """A made-up number that is no personal data: a date, a time, an amount, a version or a count."""
+    a, b, c, year = *rng.integers(1, 29, 3), rng.integers(1900, 2100)
+    return [f"{year}-{a % 12 + 1:02}-{b:02}", f"{b:02}/{a % 12 + 1:02}/{year}", f"{b}.{a % 12 + 1}.{year}", f"{a % 24}:{b:02}:{c:02}",
+            f"{a},{b:03},{c:03}", f"{a * 37}.{b:02} EUR", f"v{a}.{b}.{c}", str(rng.integers(1, 10**6)), f"{year}-{year + 1}",
+            f"{a * b} x {b * c}", f"@{a}", f"{a}%"][rng.integers(12)]
+
+
+def respelled(window: str, spans: list[tuple[int, int, int]], kind: int, new: str) -> tuple[str, list[tuple[int, int, int]]]:
+    """The surroundings of the window's first span, with another text in its place."""
+    _, start, end = spans[0]
+    cut = max(0, start - CONTEXT)
+    window, spans = window[cut:end + CONTEXT], [(k, s - cut, e - cut) for k, s, e in spans]
+    start, end = start - cut, end - cut
+    shift = start + len(new) - end
     text = (window[:start] + new + window[end:])[:WINDOW]
-    return text, [s for s in [(kind, start, start + len(new)), *moved] if s[2] <= len(text)]
+    moved = [(kind, start, start + len(new))] + [(k, s + shift, e + shift) for k, s, e in spans[1:]]
+    return text, [s for s in moved if s[2] <= len(text)]
 
 
 def training_sample(texts: DataFrame, with_spans: int = MAX_WINDOWS, plain: int = MAX_PLAIN) -> DataFrame:
@@ -190,21 +282,35 @@ def training_sample(texts: DataFrame, with_spans: int = MAX_WINDOWS, plain: int
 
 
 def learn_personal_data(docs: DataFrame, text_col: str = "text") -> Tagger:
-    """Train the tagger on spans that the patterns find in a bounded sample of documents."""
+    """Train the tagger on a bounded sample of windows, as they are and with made-up spans and decoys put in.
+
+    Without any documents it learns from the made-up ones alone.
+    """
     texts = long_texts(docs).select(F.col(text_col).alias("text")).where("text IS NOT NULL")
     rows = training_sample(sample_about(texts, MAX_DOCS, "text")).toPandas()
-    windows, spans = [], []
-    for window, own in zip(rows["window"], rows["spans"], strict=True):
-        own = sorted((tuple(map(int, own[i:i + 3])) for i in range(0, len(own), 3)), key=lambda s: s[1])
-        windows.append(window)
-        spans.append(own)
-        if own and own[0][0] in (0, 3) and all(a[2] <= b[1] for a, b in zip(own, own[1:])):
-            loose = looser(window, own)
-            windows.append(loose[0])
-            spans.append(loose[1])
+    windows = [(w, sorted((tuple(map(int, own[i:i + 3])) for i in range(0, len(own), 3)), key=lambda s: s[1]))
+               for w, own in zip(rows["window"], rows["spans"], strict=True)]
+    return trained_tagger(windows)
+
+
+def trained_tagger(windows: list[tuple[str, list[tuple[int, int, int]]]], examples: int = EXAMPLES) -> Tagger:
+    """A tagger that knows the given windows and ``examples`` more with made-up spans in their place."""
+    rng = np.random.default_rng(0)
+    # Spans of two kinds may overlap; such windows can't be labelled.
+    windows = [w for w in windows if all(a[2] <= b[1] for a, b in zip(w[1], w[1][1:]))]
+    places = [w for w in windows if w[1]] or [("call or write to x today", [(3, 17, 18)])]
+    more = []
+    for i in range(examples):
+        # Some spans are all there is of a text.
+        window, spans = places[i % len(places)] if i % 7 else ("x", [(3, 0, 1)])
+        if i % 4 == 3:
+            text, own = respelled(window, spans, -1, decoy(rng))
+            more.append((text, [s for s in own if s[0] >= 0]))
+        else:
+            kind = int(rng.choice(4, p=(0.25, 0.15, 0.2, 0.4)))
+            more.append(respelled(window, spans, kind, loose_spelling(kind, rng)))
     tagger = Tagger()
-    if windows:
-        tagger.fit(windows, spans)
+    tagger.fit(*map(list, zip(*windows, *more)))
     return tagger
 
 
@@ -223,8 +329,7 @@ def personal_spans(docs: DataFrame, tagger: Tagger, text: str = "text") -> Colum
             out = []
             for text, learned in zip(texts, shared.value.spans(texts), strict=True):
                 own = pattern_spans(text)
-                more = [(k, s, e) for k, s, e in learned if is_valid(k, text[s:e])
-                        and all(e <= b or s >= c for _, b, c in own)]
+                more = _clear_of(checked(text, learned), own)
                 out.append([{"kind": k, "start": s, "end": e, "pattern": p} for k, s, e, p in sorted(
                     [(*s, True) for s in own] + [(*s, False) for s in more])])
             yield pd.Series(out, dtype=object)

@@ -29,7 +29,7 @@ SPAN = "struct<start:bigint,rank:int,end:bigint,value:bigint>"
 
 def _pieces(text: Column, pattern: str) -> Column:
     """The text cut at its matches: gap, match, gap, match, ..., gap."""
-    marked = F.regexp_replace(F.replace(text, F.lit(MARK), F.lit(" ")), pattern, f"{MARK}$0{MARK}")
+    marked = F.regexp_replace(F.replace(text, F.lit(MARK), F.lit("\u0001")), pattern, f"{MARK}$0{MARK}")
     return F.split(marked, MARK, -1)
 
 

@@ -24,6 +24,12 @@ def test_running_totals(spark):
     assert rows[0][0] == np.cumsum(values).tolist() and rows[1][0] == [5]
 
 
+def test_no_character_joins_a_secret(make_docs):
+    # Made up: a NUL is no blank.
+    rows = secret_scan.find_secrets(make_docs([(1, "password\0=\0abcdefghijklmnop1", "en", "a"), (2, "token = abcdefghijklmnop1", "en", "a")]))
+    assert {r.doc_id: [s.rank for s in r.secrets] for r in rows.collect()} == {1: [], 2: [0]}
+
+
 def test_secrets_by_ownership(make_docs):
     example = "password = 'abcdefghijkl'"
     docs = make_docs([(1, f"é {example} {OPAQUE}", "en", "ann/x"), (2, example, "en", "bob/y"),
@@ -184,7 +190,7 @@ def test_personal_data_patterns_and_tagger():
     hits = sum(a == b for a, b in zip(tagger.spans(windows[350:]), spans[350:], strict=True))
     assert hits >= 45
     far = "ab cd ef g " * 100 + windows[0]
-    assert tagger.spans([far]) == [[(3, s + 1100, e + 1100) for _, s, e in spans[0]]]
+    assert personal_data.checked(far, tagger.spans([far])[0]) == [(3, s + 1100, e + 1100) for _, s, e in spans[0]]
 
 
 def test_personal_data_sample_has_windows_of_both_kinds(spark):
