@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm.common import ascii_lower, between, table
-from churnkit.operators.joins import MAX_WIDE_BROADCAST_ROWS
+from churnkit.llm.common import ascii_lower, between, pinned, table
+from churnkit.operators.joins import MAX_WIDE_BROADCAST_ROWS, attach
 
 # Words are runs of digits, letters a-z and characters beyond ASCII.
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -76,17 +76,22 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, cut: bool = False) -> DataFrame:
-    """The documents without those that repeat a test item, or with ``cut`` only without the repeated words."""
-    found = leaks(docs, benchmark).withColumnsRenamed({"doc_id": "leaked_id", "text_key": "leaked_key"})
-    same = F.col("doc_id").eqNullSafe(F.col("leaked_id")) & (F.xxhash64("text") == F.col("leaked_key"))
+    """The documents without those that repeat a test item, or with ``cut`` only without the repeated words.
+
+    Few documents do, so they are found first and the others stay in place.
+    """
+    found = pinned(leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id"), F.col("text_key").alias("leaked_key"), "hit_words"))
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_key"))
+    same = F.col("own_id").eqNullSafe(F.col("leaked_id")) & (F.col("own_key") == F.col("leaked_key"))
     if not cut:
-        return docs.join(found, same, "left_anti")
-    gaps, words = F.split("text", ANY_CASE_WORD, -1), between(F.col("text"), ANY_CASE_NO_WORD)
+        return attach(rows, found.drop("hit_words"), same, "left_anti", side_rows=found.count()).select("document.*")
+    old = F.col("document.text")
+    gaps, words = F.split(old, ANY_CASE_WORD, -1), between(old, ANY_CASE_NO_WORD)
     # Word i stands between gaps i and i + 1; a removed word takes the gap before it along.
     kept = F.transform(F.arrays_zip(gaps.alias("gap"), F.concat(words, F.array(F.lit(""))).alias("word")),
                        lambda p, i: F.when(F.array_contains("hit_words", i), "").otherwise(F.concat(p["gap"], p["word"])))
-    text = F.when(F.col("hit_words").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
-    return docs.join(found, same, "left").select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    text = F.when(F.col("hit_words").isNull(), old).otherwise(F.array_join(kept, ""))
+    return rows.join(found, same, "left").select(*[text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def leak_report(spark: SparkSession, root: str) -> DataFrame:

@@ -188,12 +188,15 @@ def language_report(spark: SparkSession, root: str) -> DataFrame:
         .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
-def with_known_language(docs: DataFrame) -> DataFrame:
-    """The documents in which a language can be told; those without any letters go.
+def with_known_language(docs: DataFrame, wanted: list[str] | None = None) -> DataFrame:
+    """The documents in which a language can be told, or only those in the ``wanted`` languages.
 
-    Only letters count, not the name found: without labels, or with ``und``
-    among them, texts in a language are called ``und`` as well.
+    Texts without any letters go.  A document without ``lang`` gets the
+    language found in its text.  Where nothing is wanted in particular only
+    letters count, not the name found: without labels, or with ``und`` among
+    them, texts in a language are called ``und`` as well.
     """
-    model = learn_languages(docs)
-    return docs.withColumn("found_", language_of(docs, model)).where(F.col("found_.score") > 0) \
-        .select(*docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("document"), language_of(docs, learn_languages(docs)).alias("found"))
+    found = found.where(F.col("found.score") > 0 if wanted is None else F.col("found.lang").isin(wanted))
+    lang = F.coalesce(F.col("document.lang"), F.col("found.lang"))
+    return found.select(*[lang.alias(c) if c == "lang" else F.col("document")[c].alias(c) for c in docs.columns])

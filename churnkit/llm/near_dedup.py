@@ -218,9 +218,9 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     best = found.groupBy("root").agg(F.min(F.struct(
         F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("best"))
     keep = best.select(*row_key(F.col("best.doc_id"), F.col("best.text_key")))
-    keyed = docs.select("*", *row_key(F.col("doc_id"), F.xxhash64("text")))
+    keyed = docs.select(F.struct(*docs.columns).alias("document"), *row_key(F.col("doc_id"), F.xxhash64("text")))
     return keyed.join(keep, ["id_key", "text_key"], "left_semi").dropDuplicates(["id_key", "text_key"]) \
-        .select(*docs.columns)
+        .select("document.*")
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:

@@ -281,7 +281,7 @@ def training_sample(texts: DataFrame, with_spans: int = MAX_WINDOWS, plain: int
     return some(F.size("spans") > 0, with_spans).union(some(F.size("spans") == 0, plain))
 
 
-def learn_personal_data(docs: DataFrame, text_col: str = "text") -> Tagger:
+def learn_personal_data(docs: DataFrame, text_col: str = "text", examples: int = EXAMPLES) -> Tagger:
     """Train the tagger on a bounded sample of windows, as they are and with made-up spans and decoys put in.
 
     Without any documents it learns from the made-up ones alone.
@@ -290,7 +290,7 @@ def learn_personal_data(docs: DataFrame, text_col: str = "text") -> Tagger:
     rows = training_sample(sample_about(texts, MAX_DOCS, "text")).toPandas()
     windows = [(w, sorted((tuple(map(int, own[i:i + 3])) for i in range(0, len(own), 3)), key=lambda s: s[1]))
                for w, own in zip(rows["window"], rows["spans"], strict=True)]
-    return trained_tagger(windows)
+    return trained_tagger(windows, examples)
 
 
 def trained_tagger(windows: list[tuple[str, list[tuple[int, int, int]]]], examples: int = EXAMPLES) -> Tagger:
@@ -354,7 +354,7 @@ def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(_listed(regular), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
 
 
-def without_personal_data(docs: DataFrame) -> DataFrame:
+def without_personal_data(docs: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     """The documents with every span of personal data replaced by its kind in angle brackets."""
     names = [f"<{k.upper()}>" for k in KINDS]
 
@@ -369,7 +369,7 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
             out.append(text if at == 0 else "".join([*parts, text[at:]]))
         return pd.Series(out, dtype=object)
 
-    found = docs.withColumn("found_", personal_spans(docs, learn_personal_data(docs)))
+    found = docs.withColumn("found_", personal_spans(docs, learn_personal_data(docs, examples=examples)))
     clean = F.when(F.size("found_") > 0, F.pandas_udf(redact, "string")("text", "found_")).otherwise(F.col("text"))
     length = F.when(F.size("found_") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return found.withColumn("text", clean).withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)) \

@@ -128,18 +128,17 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each taken document once per copy, ``copy`` counting from 1.
+    """The mix itself: each taken document with all its columns once per copy, ``copy`` counting from 1.
 
     Only one row per source travels to the documents; their texts stay in place.
     """
-    sized = docs.select("source", word_count(F.col("text")).alias("size"),
-                        queue_position("doc_id", "text").alias("position"))
+    sized = docs.select("source", word_count(F.col("text")).alias("size"), queue_position("doc_id", "text").alias("position"))
     mix = plan_mix(pinned(sized)).select("source", "last")
-    place = F.when(word_count(F.col("text")) > 0,
-                   times_taken(F.col("last"), queue_position("doc_id", "text"))).otherwise(0)
-    taken = with_source(docs.select("doc_id", "text", "lang", "source", "n_chars"), mix).withColumn("copies", place)
-    return taken.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))) \
-        .drop("last", "copies")
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "copy"]).alias("document"), "source",
+                       word_count(F.col("text")).alias("size"), queue_position("doc_id", "text").alias("position"))
+    copies = F.when(F.col("size") > 0, times_taken(F.col("last"), F.col("position"))).otherwise(0)
+    taken = with_source(rows, mix).withColumn("copies", copies).where("copies > 0")
+    return taken.select("document.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
 
 
 def mixing_report(spark: SparkSession, root: str) -> DataFrame:

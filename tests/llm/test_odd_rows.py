@@ -1,6 +1,7 @@
 """Every operator gives one defined result per row, whatever the rows hold."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnkit.llm import (
     decontamination, html_text, language_id, merkle, near_dedup, personal_data, quality, secret_scan, source_mixing,
@@ -33,7 +34,7 @@ def _quality(docs):
 
 
 def _personal(docs):
-    return docs.select("doc_id", personal_data.personal_spans(docs, personal_data.learn_personal_data(docs)).alias("s"))
+    return docs.select("doc_id", personal_data.personal_spans(docs, personal_data.learn_personal_data(docs, examples=100)).alias("s"))
 
 
 def _html(docs):
@@ -67,18 +68,20 @@ def test_empty_table(make_docs, odd_rows, name):
 
 
 def test_stages_keep_columns_and_clean_rows(spark, make_docs, odd_rows):
-    docs = make_docs(odd_rows).select("doc_id", "text", "lang", "source", "n_chars")
+    docs = make_docs(odd_rows).withColumn("hit_words", F.lit("x"))
     bench = _benchmark(spark, [(1, "cat sat on the mat by the old red door then it"), (2, None), (3, "")])
     stages = {
         "language": (language_id.with_known_language, 7),
         "near duplicates": (near_dedup.without_near_duplicates, 9),
         "leaks": (lambda d: decontamination.without_leaks(d, bench), 11),
-        "personal data": (personal_data.without_personal_data, 13),
+        "cut leaks": (lambda d: decontamination.without_leaks(d, bench, cut=True), 13),
+        "personal data": (lambda d: personal_data.without_personal_data(d, examples=100), 13),
     }
     for name, (stage, kept) in stages.items():
         out = stage(docs)
         assert out.columns == docs.columns, name
         assert out.count() == kept, name
         assert stage(docs.where("false")).count() == 0, name
-    assert source_mixing.mixed_documents(docs).columns[:5] == docs.columns
+    assert language_id.with_known_language(docs.withColumn("lang", F.lit(None).cast("string"))).where("lang IS NULL").isEmpty()
+    assert source_mixing.mixed_documents(docs).columns == [*docs.columns, "copy"]
     assert source_mixing.mixed_documents(docs.where("false")).count() == 0
