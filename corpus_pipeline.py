@@ -1,7 +1,8 @@
 """From raw documents to a training mix, stage by stage.
 
 Every stage takes the documents that the one before it kept, and writes what
-it keeps as Parquet in the shared work folder before the next one starts.
+it keeps as Parquet in the shared work folder before the next one starts.  Two
+folders take turns, so no more than two copies of the corpus lie there.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from churnkit.session import work_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told."""
+    """Drop documents in which no language can be told, and fill in missing languages."""
     return with_known_language(docs)
 
 
@@ -57,8 +58,8 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a folder; returns the training mix."""
     docs, run_id = table(spark, sf_dir, "documents"), uuid.uuid4().hex
-    for name, stage in STAGES:
-        path = work_path(spark, "corpus", run_id, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
+    for i, (_, stage) in enumerate(STAGES):
+        path = work_path(spark, "corpus", run_id, f"part-{i % 2}")
+        stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
