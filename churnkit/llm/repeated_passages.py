@@ -24,6 +24,7 @@ GROUP_SIZE = 5_000_000
 # Found passages are broadcast up to this many numbers.
 MAX_BROADCAST_NUMBERS = 10_000_000
 NO_ID = (1 << 63) - 1
+PASSAGES = "array<struct<start:int,end:int>>"
 REFERENCE = "ids binary, tags binary, counts binary, places binary"
 
 
@@ -97,13 +98,7 @@ def _subtree(part: pd.DataFrame) -> pd.DataFrame:
     if part["group"].iloc[0] >= 0:
         found = np.sort(_repeats(np.concatenate([unpacked(k, np.uint64) for k in part["keys"]]), ids))
         ids, tags, places = ids[found], tags[found], places[found]
-    if not len(ids):
-        return pd.DataFrame(columns=["id", "tag", "starts"], dtype=object)
-    order = np.lexsort((tags, ids))
-    ids, tags, places = ids[order], tags[order], places[order]
-    cuts = np.flatnonzero((np.diff(ids) != 0) | (np.diff(tags) != 0)) + 1
-    first = np.concatenate([[0], cuts])
-    return pd.DataFrame({"id": ids[first], "tag": tags[first], "starts": np.split(places, cuts)})
+    return pd.DataFrame({"id": ids, "tag": tags, "start": places})
 
 
 def _keys(docs: DataFrame, id_col: str, text_col: str) -> list:
@@ -111,21 +106,35 @@ def _keys(docs: DataFrame, id_col: str, text_col: str) -> list:
             F.hash(F.lit("text"), text_col).cast("long").alias("tag")]
 
 
-def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
+def _passages(window: int):
+    """Join windows that touch or overlap to maximal passages."""
+    def join(starts: pd.Series) -> pd.Series:
+        out = []
+        for at in starts:
+            at = np.sort(at)
+            breaks = np.flatnonzero(np.diff(at) > window)
+            ends = at[np.append(breaks, len(at) - 1)] + window
+            out.append([{"start": s, "end": e} for s, e in zip(at[np.append(0, breaks + 1)].tolist(), ends.tolist(), strict=True)])
+        return pd.Series(out, dtype=object)
+    return F.pandas_udf(join, PASSAGES)
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
                      group_size: int = GROUP_SIZE) -> DataFrame:
-    """Where documents repeat ``window`` words of a document with a smaller id.
+    """Where documents repeat ``window`` or more words of a document with a smaller id.
 
-    Returns ``id``, ``tag`` (tells apart texts under one id) and ``starts``, the
-    positions of the first words of all such windows, for documents that have
-    any.  Rows without an id count as later than all others and don't repeat
+    Returns ``id``, ``tag`` (tells apart texts under one id) and ``passages``,
+    maximal runs of such words as (start, end) positions with the end
+    exclusive, for documents that have any.  Rows without an id count as later than all others and don't repeat
     each other; nor do rows with equal ids.  Null, empty and short texts have no
     windows.
     """
     texts = long_texts(docs).select(F.col(text_col).alias("text"), *_keys(docs, id_col, text_col))
     groups = prefix_groups(texts, words_of, tuple(sorted({1, min(2, window), min(4, window), window})), group_size)
     found = texts.mapInPandas(_suffixes(groups, window), f"group long, {REFERENCE}, keys binary") \
-        .groupBy("group").applyInPandas(_subtree, "id long, tag long, starts array<int>")
-    return found.groupBy("id", "tag").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .groupBy("group").applyInPandas(_subtree, "id long, tag long, start int")
+    return found.groupBy("id", "tag").agg(F.collect_list("start").alias("starts")) \
+        .select("id", "tag", _passages(window)("starts").alias("passages"))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
@@ -137,33 +146,26 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     positions with the end exclusive, and ``n_words``, the words there were.
     Every row, repeated or not, gives one row.
     """
-    found = pinned(repeated_windows(docs, id_col, text_col, window, group_size))
-    size = found.agg(F.sum(F.size("starts") + 4)).first()[0] or 0
+    found = pinned(repeated_passages(docs, id_col, text_col, window, group_size))
+    size = found.agg(F.sum(2 * F.size("passages") + 2)).first()[0] or 0
 
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, passages: pd.Series) -> pd.DataFrame:
         out = []
-        for text, at in zip(texts, starts, strict=True):
-            words = words_of(text or "")
-            passages = []
-            if at is not None:
-                at = np.sort(at)
-                breaks = np.flatnonzero(np.diff(at) > window)
-                passages = list(zip(at[np.append(0, breaks + 1)].tolist(), (at[np.append(breaks, len(at) - 1)] + window).tolist()))
-            kept, last = [], 0
-            for start, end in passages:
-                kept += words[last:start]
-                last = end
-            kept = None if text is None else b" ".join(kept + words[last:]).decode()
-            out.append((kept, passages, len(words)))
-        return pd.DataFrame(out, columns=["text", "passages", "n_words"])
-
-    cut = F.pandas_udf(cut, "text string, passages array<struct<start:int,end:int>>, n_words long")
+        for text, removed in zip(texts, passages, strict=True):
+            words, kept, last = words_of(text or ""), [], 0
+            for passage in removed if removed is not None else []:
+                kept += words[last:passage["start"]]
+                last = passage["end"]
+            out.append((None if text is None else b" ".join(kept + words[last:]).decode(), len(words)))
+        return pd.DataFrame(out, columns=["text", "n_words"])
+
+    cut = F.pandas_udf(cut, "text string, n_words long")
     rows = docs.select(F.struct(*docs.columns).alias("row"), *_keys(docs, id_col, text_col))
     rows = attach(rows, found, ["id", "tag"], side_rows=size, max_rows=MAX_BROADCAST_NUMBERS)
-    rows = rows.withColumn("cut", cut(F.col(f"row.{text_col}"), F.col("starts")))
+    rows = rows.withColumn("cut", cut(F.col(f"row.{text_col}"), F.col("passages")))
     kept = [F.col("cut.text").alias(c) if c == text_col else F.col(f"row.{c}") for c in docs.columns
             if c not in ("passages", "n_words")]
-    return rows.select(*kept, "cut.passages", "cut.n_words")
+    return rows.select(*kept, F.coalesce("passages", F.array().cast(PASSAGES)).alias("passages"), "cut.n_words")
 
 
 def repeat_report(spark: SparkSession, root: str) -> DataFrame:

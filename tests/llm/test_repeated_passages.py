@@ -2,8 +2,7 @@
 
 import pytest
 
-from churnkit.llm import repeated_passages
-from churnkit.llm.repeated_passages import repeated_windows, without_repeats
+from churnkit.llm.repeated_passages import repeat_report, repeated_passages, without_repeats
 
 
 def remaining(rows, window):
@@ -47,14 +46,14 @@ def test_passages_are_maximal(make_docs):
 
 
 def test_no_documents(make_docs):
-    assert repeated_windows(make_docs([(1, "a", "en", "a")]).where("false")).isEmpty()
+    assert repeated_passages(make_docs([(1, "a", "en", "a")]).where("false")).isEmpty()
     assert without_repeats(make_docs([(1, None, None, None)]).where("false")).isEmpty()
 
 
 def test_report(spark, make_docs, tmp_path):
     line = " ".join(f"w{i}" for i in range(13))
     make_docs([(1, line, "en", "a"), (2, f"é {line}", "en", "a"), (3, None, "en", "a")]).write.parquet(f"{tmp_path}/documents.parquet")
-    rows = repeated_passages.repeat_report(spark, str(tmp_path)).orderBy("doc_id").collect()
+    rows = repeat_report(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert [(r.n_words, r.n_removed) for r in rows] == [(13, 0), (14, 13), (0, 0)]
     # SHA-256 of the empty text.
     assert rows[2].kept_sha256 == "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
