@@ -8,6 +8,7 @@ such as a phone number without its country code.
 
 from __future__ import annotations
 
+import pickle
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
@@ -284,13 +285,20 @@ def training_sample(texts: DataFrame, with_spans: int = MAX_WINDOWS, plain: int
 def learn_personal_data(docs: DataFrame, text_col: str = "text", examples: int = EXAMPLES) -> Tagger:
     """Train the tagger on a bounded sample of windows, as they are and with made-up spans and decoys put in.
 
-    Without any documents it learns from the made-up ones alone.
+    The sample is small enough for one task.  Without any documents it learns
+    from the made-up ones alone.
     """
     texts = long_texts(docs).select(F.col(text_col).alias("text")).where("text IS NOT NULL")
-    rows = training_sample(sample_about(texts, MAX_DOCS, "text")).toPandas()
-    windows = [(w, sorted((tuple(map(int, own[i:i + 3])) for i in range(0, len(own), 3)), key=lambda s: s[1]))
-               for w, own in zip(rows["window"], rows["spans"], strict=True)]
-    return trained_tagger(windows, examples)
+
+    def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = sorted((not len(own), mixed, w, [tuple(map(int, own[i:i + 3])) for i in range(0, len(own), 3)])
+                      for frame in frames for w, own, mixed in frame.itertuples(index=False, name=None))
+        windows = [(w, sorted(own, key=lambda s: s[1])) for _, _, w, own in rows]
+        yield pd.DataFrame({"tagger": [pickle.dumps(trained_tagger(windows, examples))]})
+
+    sample = training_sample(sample_about(texts, MAX_DOCS, "text")).withColumn("mixed", F.xxhash64("window"))
+    fitted = sample.repartition(1).mapInPandas(fit, "tagger binary").collect()
+    return pickle.loads(fitted[0].tagger) if fitted else trained_tagger([], examples)
 
 
 def trained_tagger(windows: list[tuple[str, list[tuple[int, int, int]]]], examples: int = EXAMPLES) -> Tagger:
