@@ -10,11 +10,14 @@ one partial row per task instead of landing whole in one task, which a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.columns import FLOAT_COLUMNS, nan_to_null
 from churnkit.operators.joins import attach
+from churnkit.sources.keyed_table import KeyedTable
 
 # Columns the current-state table carries by default, besides its keys.
 STATE_COLUMNS = ["tenure", "MonthlyCharges", "TotalCharges", "Contract", "Churn", "ChurnProba"]
@@ -79,9 +82,8 @@ def merge_state(state: DataFrame, batch: DataFrame) -> DataFrame:
 
     Both inputs have the layout of ``current_customers(..., versions=True)``
     and hold disjoint sets of records (replays are removed when landing), so
-    version counts add up and the newest version wins.  Merging the same
-    batch into a state that already reflects it only happens after a failed
-    commit; callers keep batches idempotent by replacing the whole table.
+    version counts add up and the newest version wins.  A batch must be merged
+    into the state from before it, also when it is repeated after a failure.
     """
     payload = [c for c in state.columns if c not in ("account_email", "customer_id", "n_versions")]
     both = state.unionByName(batch)
@@ -93,6 +95,43 @@ def merge_state(state: DataFrame, batch: DataFrame) -> DataFrame:
                          *[F.col(f"v.{c}").alias(c) for c in payload], "n_versions")
 
 
+def refresh_table(table: KeyedTable, records: DataFrame, uploads: DataFrame, columns: list[str], uploads_rows: int,
+                  build: Callable[[DataFrame], DataFrame]) -> list[int]:
+    """Bring a table made from customer records up to date with all ``records``; returns the parts it rewrote.
+
+    ``build`` makes the rows of some customers from all their records, of
+    which it uses ``columns``.  One pass over the records gives a mark for each
+    part: their number and two sums of hashes, which any new, changed or
+    removed record alters.  Only parts whose mark differs from the one in the
+    table are built anew, so a new file costs the parts of its account, and a
+    rerun writes nothing.
+    """
+    known = attach(records, uploads.select("upload_id", "uploaded_at"), "upload_id", "inner", side_rows=uploads_rows)
+    known = known.withColumn("customer_id", customer_id()).where("customer_id <> ''")
+    record = [*ORDER_FIELDS, "account_email", "customer_id", *columns]
+    sums = known.groupBy(table.part().alias("part")).agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*record)).alias("mixed"),
+        F.sum(F.hash(*record).cast("long")).alias("total")).collect()
+    new = {r.part: f"{r.n} {r.mixed} {r.total}" for r in sums}
+    index = table.index()
+    old = {r.part: r.mark for r in index if r.mark}
+    changed = [p for p in range(table.parts) if new.get(p) != old.get(p)]
+    if changed or not index:
+        own = records
+        if len(changed) < table.parts:
+            own = records.withColumn("customer_id", customer_id()).where(table.part().isin(changed)).drop("customer_id")
+        last = table.last_version()
+        table.replace(build(own), changed, 0 if last is None else last + 1, {p: new.get(p, "") for p in changed})
+    return changed
+
+
+def refresh_state(table: KeyedTable, records: DataFrame, uploads: DataFrame, columns: list[str],
+                  uploads_rows: int) -> list[int]:
+    """Bring a current-state table up to date with all ``records``; returns the parts it rewrote."""
+    return refresh_table(table, records, uploads, columns, uploads_rows, lambda own: current_customers(
+        own, uploads, columns, versions=True, uploads_rows=uploads_rows))
+
+
 def scored(current: DataFrame) -> DataFrame:
     """Current rows carrying a usable churn score (not null, not NaN)."""
     return current.filter(F.col("ChurnProba").isNotNull())

@@ -47,6 +47,30 @@ def test_record_waits_for_its_upload(spark, tmp_path):
         assert state == {f"c{k}": 1 for k in range(1, n_known + 1)}
 
 
+def test_waiting_records_need_no_new_input(spark, tmp_path):
+    # Made-up records: both uploads become known only after the stream has stopped, one at a time.
+    t0 = dt.datetime(2025, 1, 1)
+    row = lambda upload, customer: (upload, 1, "a@x", customer, 5, 90.0, "1", "One year", "No", 0.7, t0)
+    src, folder, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    known = lambda *ids: spark.createDataFrame([(i, "a@x", t0) for i in ids],
+                                               "upload_id long, account_email string, uploaded_at timestamp_ntz")
+
+    def ingest_file(name, rows, uploads):
+        _records(spark, rows).coalesce(1).write.parquet(os.path.join(src, name))
+        stream = ingest.record_stream(spark, os.path.join(src, "*"), schema=_records(spark, rows).schema)
+        ingest.start_ingest(spark, stream, uploads, folder, ckpt).awaitTermination()
+
+    versions = lambda: {r.customer_id: r.n_versions for r in ingest.current_state(spark, folder).collect()}
+    ingest_file("one", [row(1, "c"), row(2, "c"), row(3, "d"), row(4, "e")], known(4))
+    assert versions() == {"e": 1}
+    for uploads, want in (((1, 4), {"c": 1, "e": 1}), ((1, 4), {"c": 1, "e": 1}), ((1, 2, 4), {"c": 2, "e": 1})):
+        ingest.take_up_waiting(spark, known(*uploads), folder)
+        assert versions() == want
+    ingest_file("two", [row(5, "c")], known(1, 2, 3, 4, 5))
+    assert versions() == {"c": 3, "d": 1, "e": 1}
+    assert ingest.current_tiers(spark, folder).first().n_high == 3
+
+
 def _records(spark, rows):
     schema = ("upload_id long, row_no long, account_email string, customerID string, tenure long, "
               "MonthlyCharges double, TotalCharges string, Contract string, Churn string, ChurnProba double, "
