@@ -14,27 +14,39 @@ from churnkit.llm.common import table
 
 RUN_WORDS = 5
 MIN_LONG, MAX_LONG = -(1 << 63), (1 << 63) - 1
+# Bytes of text that one task puts in order.
+RANGE_BYTES = 128 << 20
 
 
 def merkle_tree(text: Column) -> Column:
     """The tree of a text column: an array of sections, each an array of paragraphs.
 
     Sections end at blank lines, paragraphs at line ends.  A paragraph has a
-    ``node`` hash and the hashes of its ``runs`` of up to five words.  A null
+    ``node``, its SHA-256, and the hashes of its ``runs`` of words.  A null
     text counts as empty.
     """
-    sections = F.transform(F.split(F.coalesce(text, F.lit("")), r"(?<=\n)(?=\n)"),
-                           lambda section: F.transform(F.split(section, "\n"), lambda line: F.split(line, " ")))
-    run = lambda words, i: F.hash(F.slice(words, i * RUN_WORDS + 1, RUN_WORDS))
-    return F.transform(sections, lambda section: F.transform(section, lambda words: F.struct(
-        F.xxhash64(words).alias("node"),
-        F.transform(F.sequence(F.lit(0), F.floor((F.size(words) - 1) / RUN_WORDS).cast("int")),
-                    lambda i: run(words, i)).alias("runs"))))
+    sections = F.transform(F.split(F.coalesce(text, F.lit("")), r"(?<=\n)(?=\n)"), lambda section: F.split(section, "\n"))
+    return F.transform(sections, lambda section: F.transform(section, lambda line: F.struct(
+        F.sha2(line, 256).alias("node"), word_runs(F.split(line, " ")).alias("runs"))))
+
+
+def word_runs(words: Column) -> Column:
+    """Hashes of runs of words, five long on average.
+
+    A run ends after a word whose own hash says so, so words put in or taken
+    out change only the runs around them.
+    """
+    given = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)  # computes a value once
+    ends = lambda own: F.filter(F.sequence(F.lit(1), F.size(own)), lambda i: (
+        F.pmod(F.hash(F.element_at(own, i)), F.lit(RUN_WORDS)) == 0) | (i == F.size(own)))
+    run = lambda own, stops: F.transform(stops, lambda end, i: F.hash(F.slice(
+        own, F.coalesce(F.get(stops, i - 1), F.lit(0)) + 1, end - F.coalesce(F.get(stops, i - 1), F.lit(0)))))
+    return given(words, lambda own: given(ends(own), lambda stops: run(own, stops)))
 
 
 def tree_root(tree: Column) -> Column:
-    """SHA-256 over the section hashes, which are over the paragraph hashes."""
-    nodes = F.transform(tree, lambda section: F.hex(F.xxhash64(F.transform(section, lambda p: p["node"]))))
+    """SHA-256 over the sections' hashes, which are SHA-256 over those of their paragraphs."""
+    nodes = F.transform(tree, lambda section: F.sha2(F.array_join(F.transform(section, lambda p: p["node"]), ","), 256))
     return F.sha2(F.array_join(nodes, ","), 256)
 
 
@@ -59,7 +71,10 @@ def tree_runs(tree: Column) -> Column:
 
 
 def likeness(runs: Column, other_runs: Column) -> Column:
-    """Share, 0 to 1, of the distinct word runs that two fingerprints have in common."""
+    """Share, 0 to 1, of the distinct word runs that two fingerprints have in common.
+
+    An empty or null text has one run, the empty one, so two of them are alike.
+    """
     return 2.0 * F.size(F.array_intersect(runs, other_runs)) / (F.size(runs) + F.size(other_runs))
 
 
@@ -70,12 +85,13 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     range also gets the first document of the next one, so texts move once and
     no task sees them all.  Null ids come first; repeated ids go by text.
     """
-    spark = docs.sparkSession
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(MIN_LONG))
     rows = docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("text"), key.alias("key"))
-    bits = max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    wanted = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
+    bits = max(1, (wanted - 1).bit_length())
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = rows.agg(F.percentile_approx("key", shares, 10_000)).first()[0]
+    bounds = rows.agg(F.percentile_approx("key", shares, max(10_000, 4 << bits))).first()[0]
     if bounds is None:
         return rows.withColumn("next_text", F.col("text")).drop("key")
     ends = F.lit([*bounds])
@@ -105,7 +121,7 @@ def fingerprint_report(spark: SparkSession, root: str) -> DataFrame:
 
     The edit replaces the last quarter of a text by the start of the next
     document, so the fingerprints should stay alike, while the next
-    document's own should not be.
+    document's own should not be.  Null texts count as empty.
     """
     docs = with_next_text(table(spark, root, "documents"))
     n, quarter = F.col("n_chars"), F.floor(F.col("n_chars") / 4).cast("int")

@@ -1,5 +1,6 @@
 """Operators against brute force, exact round trips and held-out examples, on small made-up rows."""
 
+import hashlib
 import random
 import re
 
@@ -113,6 +114,38 @@ def test_fingerprint_trees(spark):
     assert 0.8 < row.near < 1 and row.same and not row.equal
 
 
+def test_a_word_in_front_leaves_a_long_line_alike(spark):
+    line = " ".join(f"w{i * i % 997}" for i in range(400))
+    near = spark.createDataFrame([(line, "new " + line)], "one string, other string").select(merkle.likeness(
+        merkle.tree_runs(merkle.merkle_tree(F.col("one"))), merkle.tree_runs(merkle.merkle_tree(F.col("other"))))).first()[0]
+    assert 0.95 < near < 1
+
+
+def test_reports_on_odd_texts(spark, make_docs, tmp_path):
+    # Made-up texts: null, empty, blank lines, accents and emoji, and a benchmark passage under two ids.
+    passage = " ".join(f"p{i}" for i in range(12))
+    texts = [None, "", "a\n\nb c", "déjà vu 😀 " * 9, f"Before {passage.upper()} after", passage, passage, "x"]
+    ids = [5, -3, 8, 2, 11, 7, 30, 4]
+    make_docs([(i, t, "en", "a") for i, t in zip(ids, texts, strict=True)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("q2", passage), ("q10", passage), ("q3", "no such text"), (None, None)], "item_id string, text string") \
+        .write.parquet(str(tmp_path / "benchmark.parquet"))
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    by_id = {i: t or "" for i, t in zip(ids, texts, strict=True)}
+    order = sorted(by_id)
+    prints = {r.doc_id: r for r in merkle.fingerprint_report(spark, str(tmp_path)).collect()}
+    for i, after in zip(order, order[1:] + order[:1], strict=True):
+        quarter = len(by_id[i]) // 4
+        edited = by_id[i][:len(by_id[i]) - quarter] + by_id[after][:quarter]
+        assert (prints[i].n_chars, prints[i].edited_sha256) == (len(by_id[i]), sha(edited))
+        assert (prints[i].fingerprint == prints[i].edited_fingerprint) == (edited == by_id[i])
+        assert (prints[i].near_next == 1) == (by_id[i] == by_id[after])
+    leaks = {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated)
+             for r in decontamination.leak_report(spark, str(tmp_path)).collect()}
+    hit = lambda n: (n, 12, 2, sha("q10,q2"), True)
+    assert [leaks[i] for i in (11, 7, 30)] == [hit(14), hit(12), hit(12)]
+    assert [leaks[i] for i in (5, -3, 8, 4)] == [(n, 0, 0, sha(""), False) for n in (0, 0, 3, 1)]
+
+
 def test_next_text_wraps_round(make_docs):
     ids = random.Random(2).sample(range(-500, 10_000), 300)
     rows = merkle.with_next_text(make_docs([(i, f"t{i}", "en", "a") for i in ids])).collect()
@@ -120,14 +153,15 @@ def test_next_text_wraps_round(make_docs):
     assert {r.doc_id: r.next_text for r in rows} == {i: f"t{j}" for i, j in zip(ids, ids[1:] + ids[:1], strict=True)}
 
 
-def test_leaks_match_brute_force(spark, make_docs):
+@pytest.mark.parametrize("at_once", [2, 500_000])
+def test_leaks_match_brute_force(spark, make_docs, at_once):
     rng = random.Random(4)
     draw = lambda n: [rng.choice("ab") for _ in range(n)]
     items = [draw(n) for n in (12, 10, 4, 15)] + [[]]
     docs = [draw(n) for n in (0, 3, 40, 90, 200)]
     bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
     got = {r.doc_id: (sorted(r.hit_words), r["items"]) for r in decontamination.leaks(
-        make_docs([(i, "-".join(w).upper(), "en", "a") for i, w in enumerate(docs)]), bench).collect()}
+        make_docs([(i, "-".join(w).upper(), "en", "a") for i, w in enumerate(docs)]), bench, at_once=at_once).collect()}
     for i, words in enumerate(docs):
         hit, names = set(), set()
         for k, item in enumerate(items):
