@@ -11,21 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.columns import churn_label
-from churnkit.operators.joins import attach
+from churnkit.operators.joins import MAX_BROADCAST_ROWS
 
 COLUMN = ["sheet_id", "col_no"]
 
 
-def fit_sheets(typed: DataFrame, stats: DataFrame, targets: DataFrame, roles: DataFrame) -> DataFrame:
+def fit_sheets(typed: DataFrame, stats: DataFrame, targets: DataFrame, roles: DataFrame, columns: int | None = None) -> DataFrame:
     """One row per sheet: ``target_no`` (the label's column, null without one) and ``inputs``.
 
     Each input has ``name``, ``col_no``, ``level`` (null for a number) and its
     fill value.  Numbers fill with the exact median, texts with the most
     frequent one, the smallest of equals.  The first level in code-point order
     gets no indicator.  Of inputs with one name the leftmost counts.
+    ``columns`` is the number of columns of all sheets, where it is known.
     """
     inputs = roles.where("role <> 'ignored'").select(*COLUMN, "column_name", "role")
-    cells = typed.select(*COLUMN, "exact_text", "value_num").join(inputs.select(*COLUMN, "role"), COLUMN)
+    # Cells take little room in files but much in memory: only the list of columns may be broadcast.
+    listed = inputs.select(*COLUMN, "role")
+    listed = F.broadcast(listed) if columns is not None and columns <= MAX_BROADCAST_ROWS else listed.hint("merge")
+    cells = typed.select(*COLUMN, "exact_text", "value_num").join(listed, COLUMN)
     medians = cells.where("role = 'numeric'").groupBy(*COLUMN).agg(F.percentile("value_num", F.lit(0.5)).alias("number"))
     texts = cells.where("role = 'categorical' AND exact_text IS NOT NULL").groupBy(*COLUMN, "exact_text") \
         .agg(F.count(F.lit(1)).alias("n")).groupBy(*COLUMN).agg(
@@ -45,11 +49,15 @@ def fit_sheets(typed: DataFrame, stats: DataFrame, targets: DataFrame, roles: Da
         .withColumn("inputs", F.coalesce("inputs", F.array().cast(found.schema["inputs"].dataType)))
 
 
-def sheet_lines(typed: DataFrame, fitted: DataFrame, sheets: int | None = None) -> DataFrame:
-    """Every line of every sheet: ``cells`` by column number, ``label`` and the map ``features``, without gaps."""
+def sheet_lines(typed: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Every line of every sheet: ``cells`` by column number, ``label`` and the map ``features``, without gaps.
+
+    A fitted sheet lists all its inputs, so many of them together are too large
+    to pass through the driver: they meet their lines by a shuffle.
+    """
     cell = F.struct("col_no", F.struct(F.col("exact_text").alias("text"), F.col("value_num").alias("number")))
     lines = typed.groupBy("sheet_id", "row_no").agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
-    lines = attach(lines, fitted, "sheet_id", "inner", side_rows=sheets)
+    lines = lines.join(fitted.hint("merge"), "sheet_id")
     held = lambda i: F.try_element_at("cells", i["col_no"])
     value = lambda i: F.when(i["level"].isNull(), F.coalesce(held(i)["number"], i["number"])).otherwise(
         (F.coalesce(held(i)["text"], i["text"]) == i["level"]).cast("double"))

@@ -67,8 +67,8 @@ def _cleaned(spark: SparkSession, root: str, cells: DataFrame | None = None) ->
     stats = materialize(sheets.column_stats(typed))
     targets = sheets.detect_target(stats)
     roles = sheets.classify_columns(stats, targets)
-    fitted = materialize(sheet_cleaner.fit_sheets(typed, stats, targets, roles))
-    lines = materialize(sheet_cleaner.sheet_lines(typed, fitted, fitted.count()))
+    fitted = materialize(sheet_cleaner.fit_sheets(typed, stats, targets, roles, stats.count()))
+    lines = materialize(sheet_cleaner.sheet_lines(typed, fitted))
     sheet_cleaner.sheet_audit(fitted, roles, lines).write.mode("overwrite").parquet(
         output_path(spark, root, "tables", "sheet_audit"))
     kinds = sheets.identity_columns(stats, targets, roles).join(stats.select("sheet_id", "column_name", "col_no"),

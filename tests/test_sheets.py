@@ -82,6 +82,19 @@ def test_made_up_sheets_match_sql(spark, sheet_root):
     assert {f.feature: f.number or f.text for f in audit[2].fills} == {"visits": 60.5, "plan_gold": "Gold", "plan_tin": "Gold"}
 
 
+def test_cells_and_fitted_sheets_are_not_broadcast(spark, sheet_root):
+    from churnkit.operators import sheet_cleaner, sheets as ops
+    typed = ops.typed_cells(sheets.Tables(spark, sheet_root).upload_cells)
+    stats = ops.column_stats(typed)
+    targets = ops.detect_target(stats)
+    fit = lambda columns: sheet_cleaner.fit_sheets(typed, stats, targets, ops.classify_columns(stats, targets), columns)
+    fitted = sheets._cleaned(spark, sheet_root).fitted
+    plan = sheet_cleaner.sheet_lines(typed, fitted)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    # Cells stand left of the join with their columns: no join may broadcast its left side.
+    assert "BuildLeft" not in fit(10)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_newest_sheets_are_scored_or_refused(spark, sheet_root):
     rows = sheets.score_sheets_job(spark, sheet_root).orderBy("row_no").collect()
     assert [(r.sheet_id, r.row_no) for r in rows] == [(2, i + 1) for i in range(120)]
