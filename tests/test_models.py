@@ -96,6 +96,32 @@ def test_accounts_in_several_blocks_get_the_same_model(labelled, learner):
         assert np.allclose(numbers(a), numbers(b), atol=1e-9)
 
 
+@pytest.mark.parametrize("learner", [learners.Trees(n_trees=4), learners.Trees(4, 12, 1.0, 0.0, True)], ids=["boosted", "forest"])
+def test_accounts_fitted_side_by_side_get_the_models_of_single_fits(learner):
+    # Made-up blocks of unlike length and width.
+    rng = np.random.default_rng(3)
+    blocks = []
+    for n, width in ((40, 7), (300, 5), (90, 12)):
+        x = (rng.random((n, width)) * 31).astype(np.uint8)
+        x[:, 3:] = x[:, 3:] > 15
+        blocks.append(learners.Block(x, (x[:, 0] + 9 * rng.random(n) > 20).astype(float), np.ones(n), np.zeros(n)))
+    cuts = [np.arange(32.0)] * 12
+    for block, found in zip(blocks, learner.fit_blocks(blocks), strict=True):
+        state = learner.start(block.x.shape[1])
+        while not state.done:
+            state = learner.step(state, learner.sums(block, state))
+        got, want = learner.model(found, cuts), learner.model(state, cuts)
+        assert np.array_equal(got["importances"], want["importances"])
+        assert all(np.array_equal(got["nodes"][k], want["nodes"][k]) for k in want["nodes"])
+
+
+def test_leaves_are_tabulated_together():
+    rng = np.random.default_rng(4)
+    _, groups = treeshap.compile_trees([random_tree(rng, 9, 4) for _ in range(60)])
+    # One table for each number of features on a path, however many leaves there are.
+    assert len(groups) <= 4 and sum(len(g.features) for g in groups) > 200
+
+
 def test_every_kind_learns(labelled):
     df, designs = labelled
     for kind, learner in (("boosted", learners.BOOSTED), ("forest", learners.Trees(20, 8, 1.0, 0.0, True)), ("logistic", learners.LOGISTIC)):
