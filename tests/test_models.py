@@ -96,6 +96,33 @@ def test_accounts_in_several_blocks_get_the_same_model(labelled, learner):
         assert np.allclose(numbers(a), numbers(b), atol=1e-9)
 
 
+def stages_run(spark, labelled, learner):
+    """Number of stages that had work to do while accounts in several blocks were fitted, and the models."""
+    context, group = spark.sparkContext, f"fit {learner}"
+    context.setJobGroup(group, group)
+    try:
+        found = learners.fit(*labelled, "account_email", learner, rows_per_block=300)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(info is not None and info.numCompletedTasks > 0 for info in map(tracker.getStageInfo, stages)), found
+
+
+def test_a_step_of_boosted_trees_takes_one_stage(spark, labelled):
+    few, many = (stages_run(spark, labelled, learners.Trees(n_trees=n, depth=3))[0] for n in (4, 9))
+    assert 0 < many - few <= 5 * 3
+
+
+def test_trees_of_a_large_forest_grow_together(spark, labelled):
+    forest = lambda n: stages_run(spark, labelled, learners.Trees(n, 6, 1.0, 0.0, True))
+    (few, _), (many, models_found) = forest(5), forest(20)
+    assert many - few < 15
+    assert all(len(row.nodes.root) == 20 for row in models_found.collect())
+    scored = score_rows(labelled[0], models_found, "account_email", keep=("label",), log_odds=False)
+    assert all(r.auc > 0.75 for r in auc(scored, ["account_email"], score="churn_proba").collect())
+
+
 @pytest.mark.parametrize("learner", [learners.Trees(n_trees=4), learners.Trees(4, 12, 1.0, 0.0, True)], ids=["boosted", "forest"])
 def test_accounts_fitted_side_by_side_get_the_models_of_single_fits(learner):
     # Made-up blocks of unlike length and width.
