@@ -295,3 +295,9 @@ def test_auc_by_model_source(spark, small_root):
     found = models.score_customers_job_metrics(spark, small_root)
     assert found.agg(F.sum("n_scored")).first()[0] == models.Context(spark, small_root).current(["tenure"]).count()
     assert found.where("n_labelled > n_scored OR auc NOT BETWEEN 0 AND 100").isEmpty()
+
+
+def test_customers_are_cleaned_from_rows_reduced_once(spark, small_root):
+    cleaned = models.clean_customers(spark, small_root)
+    assert not any("subscriber_records" in name for name in cleaned.inputFiles())
+    assert cleaned.count() > 0
