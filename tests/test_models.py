@@ -11,7 +11,7 @@ from churnkit.operators import learners, treeshap
 from churnkit.operators.evaluate import auc
 from churnkit.operators.prepare import stratified_split
 from churnkit.operators.trees import margins, score_rows, tree_nodes
-from churnkit.plans import models
+from churnkit.plans import common, models
 
 
 def random_tree(rng, n_features, depth):
@@ -301,3 +301,14 @@ def test_customers_are_cleaned_from_rows_reduced_once(spark, small_root):
     cleaned = models.clean_customers(spark, small_root)
     assert not any("subscriber_records" in name for name in cleaned.inputFiles())
     assert cleaned.count() > 0
+
+
+def test_scoring_reduces_records_once_and_writes_a_file_per_tenant(spark, small_root, tmp_path, monkeypatch):
+    # A store of its own, so that all models are trained.
+    monkeypatch.setattr(models.model, "STORE_FORMAT", "reduced-once")
+    calls, reduce_records = [], common.current_customers
+    monkeypatch.setattr(common, "current_customers", lambda *a, **k: calls.append(a) or reduce_records(*a, **k))
+    scored = models.score_customers_job(spark, small_root, str(tmp_path / "scored"))
+    assert len(calls) == 1 and scored.count() > 0
+    tenants = list((tmp_path / "scored").glob("tenant=*"))
+    assert tenants and all(len(list(t.glob("*.parquet"))) == 1 for t in tenants)
