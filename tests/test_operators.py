@@ -1,13 +1,14 @@
 """Operators against brute-force versions on small made-up inputs with a hot group."""
 
 import random
+from datetime import datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from churnkit.operators.evaluate import auc, class_report
 from churnkit.operators.ordinal import ordinal
-from churnkit.operators.state import current_customers
+from churnkit.operators.state import current_customers, distinct_records
 
 
 def test_ordinal_matches_row_number_with_hot_group(spark):
@@ -57,3 +58,24 @@ def test_current_state_is_order_free_and_idempotent(spark):
     got = {r.customer_id: (r.upload_id, r.row_no, r.tenure, r.n_versions) for r in a.collect()}
     assert got == {"c1": (3, 2, 7, 3), "C1": (3, 9, 8, 1)}
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def _before_shuffle(df):
+    """The steps of a plan that run before its first shuffle."""
+    return df._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+
+
+def test_copies_of_records_meet_after_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, 2, None), (2, 1, "b")], "upload_id long, row_no long, notes string")
+    found = distinct_records(rows)
+    assert "Aggregate" not in _before_shuffle(found)
+    assert sorted((r.upload_id, r.row_no, r.notes or "") for r in found.collect()) == [(1, 1, "a"), (1, 2, ""), (2, 1, "b")]
+
+
+def test_records_without_copies_are_shuffled_once(spark):
+    records = spark.createDataFrame([(1, 1, "a@x.example", "c1", 3), (1, 2, "a@x.example", "c1", 4)],
+                                    "upload_id long, row_no long, account_email string, customerID string, tenure long")
+    uploads = spark.createDataFrame([(1, datetime(2026, 1, 1))], "upload_id long, uploaded_at timestamp")
+    current = current_customers(records, uploads, ["tenure"], versions=True, uploads_rows=1, copies=False)
+    assert current._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.tenure, r.n_versions) for r in current.collect()] == [(4, 2)]
