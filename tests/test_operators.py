@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators.evaluate import auc, class_report
 from churnkit.operators.ordinal import ordinal
+from churnkit.operators.profile import profile_columns
 from churnkit.operators.state import current_customers, distinct_records
 
 
@@ -79,3 +80,12 @@ def test_records_without_copies_are_shuffled_once(spark):
     current = current_customers(records, uploads, ["tenure"], versions=True, uploads_rows=1, copies=False)
     assert current._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert [(r.tenure, r.n_versions) for r in current.collect()] == [(4, 2)]
+
+
+def test_profile_of_many_columns_shuffles_packed_flags(spark):
+    names = [f"c{i}" for i in range(70)]
+    rows = [(1, 1, *[None if i % 3 else i for i in range(70)]), (1, 2, *range(70))]
+    df = spark.createDataFrame([*rows, rows[0]], "upload_id long, row_no long, " + ", ".join(f"{n} long" for n in names))
+    found = profile_columns(df, ["upload_id"], names, key=("upload_id", "row_no"))
+    assert "Aggregate" not in _before_shuffle(found)
+    assert {r.column_name: (r.n_rows, r.n_missing) for r in found.collect()} == {n: (2, int(i % 3 > 0)) for i, n in enumerate(names)}
